@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+import zipfile
+
 from pyspark.sql import SparkSession
 
 # Trip times are wall-clock times of the source, stored as UTC instants.
@@ -9,13 +13,62 @@ from pyspark.sql import SparkSession
 SESSION_TIME_ZONE = "UTC"
 
 
+_SHIPPED: set[str] = set()
+
+
 def configure(spark: SparkSession) -> SparkSession:
-    """Pin the settings every job relies on: UTC session time zone."""
+    """Pin the settings every job relies on and make the package importable on executors."""
     if spark.conf.get("spark.sql.session.timeZone") != SESSION_TIME_ZONE:
         spark.conf.set("spark.sql.session.timeZone", SESSION_TIME_ZONE)
+    ship_package(spark)
     return spark
 
 
+def _package_digest(root: str) -> str:
+    h = hashlib.sha1()
+    for folder, _, files in sorted(os.walk(root)):
+        for name in sorted(files):
+            if name.endswith((".py", ".sql")):
+                path = os.path.join(folder, name)
+                h.update(path[len(root):].encode())
+                with open(path, "rb") as f:
+                    h.update(f.read())
+    return h.hexdigest()[:12]
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Add this package to the Python path of executors (like ``--py-files``).
+
+    Jobs that run Python on executors (batch scoring, per-key state) need
+    the package there. The zip is written once per package version into the
+    shared workspace and added once per application.
+    """
+    from cabflow import storage
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_root = os.path.dirname(os.path.abspath(__file__))
+    digest = _package_digest(pkg_root)
+    target_dir = storage.workspace(spark) + "/pyfiles"
+    local_dir = target_dir[len("file:"):] if target_dir.startswith("file:") else target_dir
+    if "://" not in local_dir:
+        os.makedirs(local_dir, exist_ok=True)
+        zip_path = os.path.join(local_dir, f"cabflow-{digest}.zip")
+        if not os.path.exists(zip_path):
+            tmp = f"{zip_path}.{os.getpid()}.part"
+            with zipfile.ZipFile(tmp, "w", zipfile.ZIP_DEFLATED) as zf:
+                base = os.path.dirname(pkg_root)
+                for folder, _, files in os.walk(pkg_root):
+                    for name in files:
+                        if name.endswith((".py", ".sql")):
+                            full = os.path.join(folder, name)
+                            zf.write(full, os.path.relpath(full, base))
+            os.replace(tmp, zip_path)
+        spark.sparkContext.addPyFile(zip_path)
+    _SHIPPED.add(app)
+
+
 def build_session(
     master: str = "local[*]",
     app_name: str = "cabflow",
