@@ -43,7 +43,8 @@ def dump_stream(spark: SparkSession, dump_path: str, topic: str) -> DataFrame:
     """Records of ``topic`` from a Parquet topic dump, as a stream."""
     folder, name = os.path.split(dump_path.rstrip("/"))
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if name.endswith(".parquet"):
+    is_local_dir = "://" not in dump_path and os.path.isdir(dump_path)
+    if name.endswith(".parquet") and not is_local_dir:
         stream = reader.option("pathGlobFilter", name).parquet(folder)
     else:
         stream = reader.parquet(dump_path)
