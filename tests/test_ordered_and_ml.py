@@ -98,8 +98,9 @@ def test_feature_info_matches_pandas(spark, sf001):
         assert info[c].mean == pytest.approx(v.mean(), rel=1e-9)
         assert info[c].stddev == pytest.approx(v.std(ddof=1), rel=1e-9)
         assert info[c].null_count == frame[c].isna().sum()
-        rank = (v < info[c].median).sum()
-        assert abs(rank - len(v) / 2) <= 0.01 * len(v) + 1
+        below, at_most = (v < info[c].median).sum(), (v <= info[c].median).sum()
+        tol = 0.01 * len(v) + 1
+        assert below <= len(v) / 2 + tol and at_most >= len(v) / 2 - tol
     for c in M.CATEGORICAL:
         assert info[c].category_count == frame[c].dropna().nunique()
         assert info[c].min is None
