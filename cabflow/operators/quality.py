@@ -48,6 +48,54 @@ def check_accepted_values(df: DataFrame, column: str, values: Iterable) -> DataF
     return df.agg(F.count_distinct(bad).alias("failures"))
 
 
+def combined_checks(
+    df: DataFrame,
+    model: str,
+    not_null: Sequence[tuple[str, str]] = (),
+    relationships: Sequence[tuple[str, str]] = (),
+    accepted_values: Sequence[tuple[str, str, Iterable]] = (),
+    parent: DataFrame | None = None,
+    parent_column: str | None = None,
+) -> DataFrame:
+    """Several row-level checks of one model in a single scan.
+
+    ``not_null`` and ``relationships`` take (column, severity) pairs,
+    ``accepted_values`` (column, severity, values). Every relationship is
+    checked against the same ``parent`` key set, joined once per column as
+    a broadcast flag (after a size check). Returns report rows (model,
+    column, check, severity, failures).
+    """
+    scan = df
+    aggs, rows = [], []
+    if relationships:
+        keys = broadcast_if_small(parent.select(F.col(parent_column).alias("_k")).distinct())
+        for i, (column, _) in enumerate(relationships):
+            flag = keys.select(F.col("_k").alias(f"_k{i}"), F.lit(True).alias(f"_hit{i}"))
+            scan = scan.join(flag, scan[column] == flag[f"_k{i}"], "left")
+    for column, severity in not_null:
+        aggs.append(F.count_if(F.col(column).isNull()).alias(f"_f{len(rows)}"))
+        rows.append((column, "not_null", severity))
+    for i, (column, severity) in enumerate(relationships):
+        aggs.append(F.count_if(F.col(column).isNotNull() & F.col(f"_hit{i}").isNull()).alias(f"_f{len(rows)}"))
+        rows.append((column, "relationships", severity))
+    for column, severity, values in accepted_values:
+        bad = F.when(F.col(column).isNotNull() & ~F.col(column).isin(list(values)), F.col(column))
+        aggs.append(F.count_distinct(bad).alias(f"_f{len(rows)}"))
+        rows.append((column, "accepted_values", severity))
+    one = scan.agg(*aggs)
+    entries = [
+        F.struct(F.lit(model).alias("model"), F.lit(c).alias("column"), F.lit(k).alias("check"),
+                 F.lit(sev).alias("severity"), F.col(f"_f{i}").cast("bigint").alias("failures"))
+        for i, (c, k, sev) in enumerate(rows)
+    ]
+    return one.select(F.inline(F.array(*entries)))
+
+
+def with_status(report_rows: DataFrame) -> DataFrame:
+    return report_rows.withColumn(
+        "status", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.col("severity")))
+
+
 @dataclass(frozen=True)
 class Check:
     model: str

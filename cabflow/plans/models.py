@@ -240,23 +240,24 @@ def monthly_zone_revenue(spark: SparkSession, data_dir: str, fail_on_error: bool
 
 # ---------------------------------------------------------------- checks and counts
 
-def staging_checks(model: str, staged: DataFrame, zones: DataFrame, dropoff_severity: str) -> list[quality.Check]:
-    return [
-        quality.Check(model, "tripid", "unique", "warn", quality.check_unique(staged, "tripid")),
-        quality.Check(model, "tripid", "not_null", "warn", quality.check_not_null(staged, "tripid")),
-        quality.Check(
-            model, "pickup_locationid", "relationships", "warn",
-            quality.check_relationships(staged, "pickup_locationid", zones, "LocationID"),
-        ),
-        quality.Check(
-            model, "dropoff_locationid", "relationships", dropoff_severity,
-            quality.check_relationships(staged, "dropoff_locationid", zones, "LocationID"),
-        ),
-        quality.Check(
-            model, "payment_type", "accepted_values", "warn",
-            quality.check_accepted_values(staged, "payment_type", range(1, 7)),
-        ),
-    ]
+def staging_checks(model: str, staged: DataFrame, zones: DataFrame, dropoff_severity: str) -> DataFrame:
+    """The five declared checks of a staged trip model, in two passes.
+
+    Uniqueness needs a group-by on the key; the other four (not-null,
+    two relationships, accepted values) share one aggregate over a single
+    scan of the staged model.
+    """
+    unique = quality.check_unique(staged, "tripid").select(
+        F.lit(model).alias("model"), F.lit("tripid").alias("column"), F.lit("unique").alias("check"),
+        F.lit("warn").alias("severity"), F.col("failures").cast("bigint").alias("failures"))
+    others = quality.combined_checks(
+        staged, model,
+        not_null=[("tripid", "warn")],
+        relationships=[("pickup_locationid", "warn"), ("dropoff_locationid", dropoff_severity)],
+        accepted_values=[("payment_type", "warn", range(1, 7))],
+        parent=zones, parent_column="LocationID",
+    )
+    return unique.unionByName(others)
 
 
 def check_suite(spark: SparkSession, data_dir: str, fail_on_error: bool = False) -> DataFrame:
@@ -271,12 +272,12 @@ def check_suite(spark: SparkSession, data_dir: str, fail_on_error: bool = False)
     green = stg_green_trips(spark, data_dir)
     yellow = stg_yellow_trips(spark, data_dir)
     mart = monthly_zone_revenue(spark, data_dir)
-    checks = (
+    rows = (
         staging_checks("stg_green_trips", green, zones, "error")
-        + staging_checks("stg_yellow_trips", yellow, zones, "warn")
-        + mart_checks(mart)
+        .unionByName(staging_checks("stg_yellow_trips", yellow, zones, "warn"))
+        .unionByName(quality.report(mart_checks(mart)).drop("status"))
     )
-    out = storage.store_table(quality.report(checks).coalesce(1), spark, data_dir, "check_results")
+    out = storage.store_table(quality.with_status(rows).coalesce(1), spark, data_dir, "check_results")
     if fail_on_error:
         quality.raise_on_errors(out)
     return out
