@@ -19,8 +19,17 @@ import random
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import Imputer, OneHotEncoder, SQLTransformer, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import (
+    Imputer,
+    OneHotEncoder,
+    SQLTransformer,
+    StandardScaler,
+    StringIndexer,
+    VectorAssembler,
+    VectorSlicer,
+)
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,21 +113,52 @@ def ml_data_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- model
 
-def tip_pipeline(reg_param: float = 0.0, elastic_net: float = 0.0) -> Pipeline:
-    """Impute, standardise, index and one-hot encode, assemble, regress."""
+def feature_pipeline() -> Pipeline:
+    """Impute and standardise numerics; index and one-hot encode categoricals; assemble."""
     fill = SQLTransformer(statement="SELECT *, " + ", ".join(
         f"coalesce({c}, '{MISSING_CATEGORY}') AS {c}_cat" for c in CATEGORICAL) + " FROM __THIS__")
     imputer = Imputer(strategy="mean", inputCols=NUMERIC, outputCols=[f"{c}_imp" for c in NUMERIC])
     num_vec = VectorAssembler(inputCols=[f"{c}_imp" for c in NUMERIC], outputCol="numeric_raw")
     scaler = StandardScaler(inputCol="numeric_raw", outputCol="numeric_std", withMean=True, withStd=True)
-    indexers = [StringIndexer(inputCol=f"{c}_cat", outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
+    # Seen labels get indices 0..k-1 by descending frequency, unseen ones k.
+    indexer = StringIndexer(inputCols=[f"{c}_cat" for c in CATEGORICAL], outputCols=[f"{c}_idx" for c in CATEGORICAL],
+                            handleInvalid="keep")
+    # dropLast removes the unseen slot, so an unseen value is an all-zero block.
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL], outputCols=[f"{c}_vec" for c in CATEGORICAL],
                             dropLast=True)
-    assembler = VectorAssembler(inputCols=["numeric_std"] + [f"{c}_vec" for c in CATEGORICAL], outputCol="features")
+    assembler = VectorAssembler(inputCols=["numeric_std"] + [f"{c}_vec" for c in CATEGORICAL], outputCol="all_features")
+    return Pipeline(stages=[fill, imputer, num_vec, scaler, indexer, encoder, assembler])
+
+
+def category_sizes(prepared: PipelineModel) -> list[int]:
+    """Number of seen values of each categorical input, in CATEGORICAL order."""
+    indexer = next(s for s in prepared.stages if s.__class__.__name__ == "StringIndexerModel")
+    return [len(labels) for labels in indexer.labelsArray]
+
+
+def reference_slicer(prepared: PipelineModel) -> VectorSlicer:
+    """Drop each categorical's most frequent value (its reference level).
+
+    With an intercept, one indicator per seen value is linearly dependent;
+    dropping one per input leaves a full-rank design with the same fit, so
+    the exact one-pass normal-equation solver applies.
+    """
+    keep = list(range(len(NUMERIC)))
+    start = len(NUMERIC)
+    for size in category_sizes(prepared):
+        keep += list(range(start + 1, start + size))
+        start += size
+    return VectorSlicer(inputCol="all_features", outputCol="features", indices=keep)
+
+
+def fit_pipeline(train: DataFrame, reg_param: float = 0.0, elastic_net: float = 0.0) -> PipelineModel:
+    """Fit features and the regression; returns one pipeline model for scoring."""
+    prepared = feature_pipeline().fit(train)
+    slicer = reference_slicer(prepared)
     lr = LinearRegression(featuresCol="features", labelCol=LABEL, predictionCol="predicted_tip_amount",
-                          regParam=reg_param, elasticNetParam=elastic_net, standardization=False,
-                          solver="l-bfgs", maxIter=500, tol=1e-10)
-    return Pipeline(stages=[fill, imputer, num_vec, scaler, *indexers, encoder, assembler, lr])
+                          regParam=reg_param, elasticNetParam=elastic_net, standardization=False, solver="normal")
+    lr_model = lr.fit(slicer.transform(prepared.transform(train)))
+    return PipelineModel(stages=[*prepared.stages, slicer, lr_model])
 
 
 def model_path(spark: SparkSession, data_dir: str) -> str:
@@ -133,7 +173,7 @@ def model_path(spark: SparkSession, data_dir: str) -> str:
 def fit_tip_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     """Fit on the 'train' rows and save the pipeline under the dataset's model folder."""
     train = split_rows(_features(spark, data_dir)).filter(F.col("split") == "train").drop("split")
-    model = tip_pipeline().fit(train)
+    model = fit_pipeline(train)
     model.write().overwrite().save(model_path(spark, data_dir))
     return model
 
@@ -228,41 +268,40 @@ def ml_feature_info(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- attribution
 
 def _slot_ranges(model: PipelineModel) -> list[tuple[str, int, int]]:
-    """(source feature, first slot, slot count) of the assembled feature vector."""
-    indexers = {s.getInputCol(): s for s in model.stages if s.__class__.__name__ == "StringIndexerModel"}
+    """(source feature, first slot, slot count) of the model's feature vector."""
     ranges = [(c, i, 1) for i, c in enumerate(NUMERIC)]
     start = len(NUMERIC)
-    for c in CATEGORICAL:
-        # 'keep' adds one bucket for unseen values; dropLast removes the last bucket.
-        size = len(indexers[f"{c}_cat"].labels) + 1 - 1
-        ranges.append((c, start, size))
-        start += size
+    for c, size in zip(CATEGORICAL, category_sizes(model)):
+        ranges.append((c, start, size - 1))
+        start += size - 1
     return ranges
 
 
 def explain_predictions(model: PipelineModel, rows: DataFrame, train: DataFrame, top_k: int = 3) -> DataFrame:
     """Predictions plus the ``top_k`` source features with the largest |attribution|.
 
-    Attribution of a source feature = sum over its slots of weight x
-    (value - training mean of that slot). Weights and slot means are model
-    parameters (one number per slot), computed by one aggregate.
+    Attribution of a source feature = weight x (value - training mean),
+    summed over that feature's slots. For a one-hot input only the row's own
+    slot is non-zero, so its part is one coefficient looked up by the
+    category index. Weights and slot means (one vector aggregate over the
+    training rows) are model parameters of bounded size.
     """
-    lr = model.stages[-1]
-    coef = lr.coefficients.toArray().tolist()
-    arr_means = model.transform(train).select(vector_to_array("features").alias("_a"))
-    n_slots = len(coef)
-    means_row = arr_means.agg(*[F.avg(F.col("_a")[i]).alias(f"m{i}") for i in range(n_slots)]).first()
-    means = [float(means_row[f"m{i}"] or 0.0) for i in range(n_slots)]
-    scored = model.transform(rows).withColumn("_a", vector_to_array("features"))
+    coef = model.stages[-1].coefficients.toArray().tolist()
+    means = (model.transform(train).select(Summarizer.mean(F.col("features")).alias("m")).first().m.toArray().tolist())
+    scored = model.transform(rows)
+    z = vector_to_array("numeric_std")
     attributions = []
-    for name, start, size in _slot_ranges(model):
+    for j, name in enumerate(NUMERIC):
+        attributions.append(F.struct(F.lit(name).alias("feature"),
+                                     (F.lit(coef[j]) * (z[j] - F.lit(means[j]))).alias("attribution")))
+    for name, start, size in _slot_ranges(model)[len(NUMERIC):]:
         w = coef[start:start + size]
-        const = sum(wi * mi for wi, mi in zip(w, means[start:start + size]))
-        dot = F.aggregate(
-            F.zip_with(F.slice("_a", start + 1, size), F.array(*[F.lit(float(x)) for x in w]), lambda a, b: a * b),
-            F.lit(0.0), lambda acc, v: acc + v,
-        )
-        attributions.append(F.struct(F.lit(name).alias("feature"), (dot - F.lit(const)).alias("attribution")))
+        baseline = sum(wi * mi for wi, mi in zip(w, means[start:start + size]))
+        idx = F.col(f"{name}_idx").cast("int")
+        # Index 0 is the reference level and index size+1 an unseen value: no slot of their own.
+        own = F.when((idx >= 1) & (idx <= size), F.get(F.array(*[F.lit(float(x)) for x in w]), idx - 1))
+        attributions.append(F.struct(F.lit(name).alias("feature"),
+                                     (F.coalesce(own, F.lit(0.0)) - F.lit(baseline)).alias("attribution")))
     ranked = F.array_sort(
         F.array(*attributions),
         lambda l, r: F.when(F.abs(l["attribution"]) > F.abs(r["attribution"]), -1)
@@ -283,10 +322,19 @@ def ml_explain_predict(spark: SparkSession, data_dir: str, top_k: int = 3) -> Da
 
 # ---------------------------------------------------------------- tuning
 
+# Regularisation of the first five trials: L1 strengths spread over [0, 20],
+# L2 strengths from {0, 0.1, 1, 10}.
+TRIAL_GRID = [(0.0, 0.0), (0.01, 0.1), (0.1, 1.0), (1.0, 0.0), (20.0, 10.0)]
+
+
 def trial_params(trials: int = 5, seed: int = SPLIT_SEED, l1_range: tuple[float, float] = (0.0, 20.0),
                  l2_candidates: tuple[float, ...] = (0.0, 0.1, 1.0, 10.0)) -> list[tuple[float, float]]:
+    """(l1, l2) per trial: the fixed spread first, then seeded random draws."""
     rng = random.Random(seed)
-    return [(round(rng.uniform(*l1_range), 6), rng.choice(l2_candidates)) for _ in range(trials)]
+    params = list(TRIAL_GRID[:trials])
+    while len(params) < trials:
+        params.append((round(rng.uniform(*l1_range), 6), rng.choice(l2_candidates)))
+    return params
 
 
 def elastic_net_params(l1: float, l2: float) -> tuple[float, float]:
@@ -319,7 +367,7 @@ def ml_tune(spark: SparkSession, data_dir: str, trials: int = 5, parallelism: in
     def run(i_l1_l2):
         i, (l1, l2) = i_l1_l2
         reg, mix = elastic_net_params(l1, l2)
-        model = tip_pipeline(reg, mix).fit(train)
+        model = fit_pipeline(train, reg, mix)
         return i, l1, l2, mse(model, evaluation), model
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
