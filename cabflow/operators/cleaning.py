@@ -52,3 +52,21 @@ def month_range(ts: str | Column, year: int, month: int) -> Column:
     end = dt.datetime(year + (month == 12), month % 12 + 1, 1)
     c = col_(ts)
     return (c >= F.lit(start)) & (c < F.lit(end))
+
+
+def normalize_timestamps(df: DataFrame, fmt: str | None = None) -> DataFrame:
+    """Parse the pickup and dropoff time columns of whichever service the frame holds.
+
+    The ``tpep_`` pair is used when present, otherwise the ``lpep_`` pair;
+    text columns are parsed (with ``fmt`` if given), timestamp columns kept.
+    """
+    for prefix in ("tpep", "lpep"):
+        pair = [f"{prefix}_pickup_datetime", f"{prefix}_dropoff_datetime"]
+        if all(c in df.columns for c in pair):
+            out = df
+            for c in pair:
+                if df.schema[c].dataType.simpleString() != "timestamp":
+                    parsed = F.try_to_timestamp(F.col(c), F.lit(fmt)) if fmt else F.col(c).try_cast("timestamp")
+                    out = out.withColumn(c, parsed)
+            return out
+    return df

@@ -160,3 +160,13 @@ def latest_per_key(updates: DataFrame, keys: list[str], value_cols: list[str]) -
         F.max_by(F.struct(*value_cols), F.col("batch_id")).alias("_last")
     )
     return latest.select(*keys, *[F.col(f"_last.{c}").alias(c) for c in value_cols])
+
+
+def console_sink(stream: DataFrame, output_mode: str = "append", processing_time: str = "5 seconds",
+                 rows: int = 20, checkpoint_dir: str | None = None) -> StreamingQuery:
+    """Print each micro-batch on a fixed processing-time trigger (for watching a stream)."""
+    writer = (stream.writeStream.format("console").outputMode(output_mode).option("numRows", rows)
+              .option("truncate", "false").trigger(processingTime=processing_time))
+    if checkpoint_dir:
+        writer = writer.option("checkpointLocation", checkpoint_dir)
+    return writer.start()
