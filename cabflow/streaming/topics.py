@@ -80,6 +80,15 @@ def publish_segment(records: DataFrame, topic_dir: str) -> None:
         topic_dir)
 
 
+# Largest offset range of one segment: bounds the size of a micro-batch.
+MAX_SEGMENT_OFFSETS = 1_000_000
+
+
+def segment_count(max_offset: int, segments: int, max_segment_offsets: int = MAX_SEGMENT_OFFSETS) -> int:
+    """At least ``segments`` segments, and enough that none spans more offsets than allowed."""
+    return max(segments, -(-(max_offset + 1) // max_segment_offsets))
+
+
 def publish_in_segments(records: DataFrame, topic_dir: str, segments: int, first: int = 0,
                         last: int | None = None, max_offset: int | None = None) -> None:
     """Publish records in offset order as ``segments`` segments (``first``..``last``).
@@ -87,7 +96,7 @@ def publish_in_segments(records: DataFrame, topic_dir: str, segments: int, first
     Segment ``s`` holds the records whose offset falls in the s-th equal
     slice of the offset range, across all partitions, like successive polls
     of a broker. Each segment is a separate write, so segments arrive in
-    order.
+    order; read one per trigger, they bound the size of a micro-batch.
     """
     if max_offset is None:
         max_offset = records.agg(F.max("offset")).first()[0] or 0

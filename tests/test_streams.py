@@ -42,3 +42,18 @@ def test_streaming_join_equals_replay_on_ordered_topics(spark):
     streamed = sorted(map(tuple, streams.interval_join_stream(spark, folder).collect()))
     replayed = sorted(map(tuple, streams.interval_pairs(spark, folder).collect()))
     assert streamed == replayed and len(replayed) > 0
+
+
+def test_changelog_stream_equals_replay_across_batches_and_chunks(spark):
+    from cabflow.streaming import topics
+
+    folder = source_folder(ride_messages=_rides())
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        streamed = streams.stream_count_changelog(spark, folder, segments=5).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    records = topics.dump_batch(spark, f"{folder}/ride_messages.parquet", "rides")
+    replayed = streams.changelog_replay(records, bucket_size=4).collect()
+    assert sorted(map(tuple, streamed)) == sorted(map(tuple, replayed))
+    assert max(r["count"] for r in streamed) == 14
