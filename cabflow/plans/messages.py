@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from cabflow import storage
 from cabflow.functions import codecs
-from cabflow.schemas import YELLOW_COLUMNS, YELLOW_SCHEMA
+from cabflow.schemas import YELLOW_COLUMNS
 from cabflow.session import configure
 from cabflow.sinks.files import write_parquet
 from cabflow.sources import tables
