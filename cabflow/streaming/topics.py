@@ -135,12 +135,15 @@ def run_to_sink(
     checkpoint_dir: str,
     output_mode: str = "update",
     query_name: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Run a streaming query over everything available, then stop.
 
     Each micro-batch goes to the sink folder; progress and state go to the
     checkpoint, so a later run with the same checkpoint resumes where this
-    one stopped.
+    one stopped. A new query keeps its state in ``state_partitions``
+    partitions (default: the cluster's parallelism); the number is fixed in
+    the checkpoint at the first start.
     """
     # An empty first batch folder lets the sink be read even if no batch ran.
     stream.sparkSession.createDataFrame([], stream.schema).write.mode("overwrite").parquet(f"{sink_dir}/batch_id=-1")
@@ -152,11 +155,26 @@ def run_to_sink(
     )
     if query_name:
         writer = writer.queryName(query_name)
-    q = writer.start()
+    q = start_with_partitions(writer, stream.sparkSession, state_partitions)
     q.awaitTermination()
     return q
 
 
+def start_with_partitions(writer, spark: SparkSession, partitions: int | None = None) -> StreamingQuery:
+    """Start a streaming query whose shuffles and state use ``partitions`` partitions.
+
+    The query copies the session's settings when it starts, so the session
+    value is changed only around ``start()`` and restored right after.
+    """
+    n = partitions or spark.sparkContext.defaultParallelism
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
 def read_sink(spark: SparkSession, sink_dir: str, schema: T.StructType) -> DataFrame:
     """All micro-batch outputs of a sink, with their ``batch_id``."""
     full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType(), True)])
