@@ -52,7 +52,8 @@ def dataset_root(spark: SparkSession, data_dir: str) -> str:
 def database_for(spark: SparkSession, data_dir: str) -> str:
     """Catalog database that holds the tables built from one source folder."""
     name = "cabflow_" + dataset_tag(data_dir)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`")
+    location = f"{dataset_root(spark, data_dir)}/catalog"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
     return name
 
 
