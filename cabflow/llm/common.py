@@ -7,6 +7,8 @@ import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cabflow import storage
 from cabflow.session import configure
@@ -40,7 +42,7 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{storage.workspace(spark)}/text/{name}-{uuid.uuid4().hex}"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
     """Write a frame to shared storage and return the written rows.
 
     Cuts the lineage: when an executor is lost, later steps reread files
@@ -48,7 +50,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -64,6 +66,29 @@ def byte_blocks(text: bytes, size: int = BLOCK_BYTES) -> Iterator[bytes]:
     yield text[start:]
 
 
+def extended(schema: T.StructType, columns: str) -> T.StructType:
+    """A schema with more columns, given as DDL."""
+    return T.StructType([*schema, *T.StructType.fromDDL(columns)])
+
+
+def text_key(text) -> list:
+    """Two 64-bit hashes that stand for a text; null is the empty text.
+
+    What depends on a text alone is joined back by these, so that repeated
+    rows and rows without an id get their result like all others.
+    """
+    text = F.coalesce(text, F.lit(""))
+    return [F.xxhash64(text).alias("key1"), F.xxhash64(F.lit(1), text).alias("key2")]
+
+
+def ragged(starts, lengths):
+    """Positions start, start + 1, ... of each run, one run after another."""
+    import numpy as np
+
+    ends = np.cumsum(lengths)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)
+
+
 def text_bytes(column) -> list[bytes]:
     """The texts of an Arrow string column as UTF-8; null is the empty text."""
     import pyarrow as pa
