@@ -5,7 +5,8 @@ document (all of a shorter item). Both sides are winnowed: of the hashes of
 all runs of ``GRAM`` words, the smallest in each window of ``SPAN - GRAM + 1``
 runs is a fingerprint. Equal spans have equal smallest hashes, so every
 shared span shares a fingerprint. Fingerprints are joined, and each hit is
-extended: the spans around it are compared with the benchmark's.
+extended: the spans around it are compared with the benchmark's, by their
+64-bit hashes.
 
 Everything runs as DataFrame expressions. Documents are cut into overlapping
 segments, so that one long text is neither one row nor one task.
@@ -20,7 +21,7 @@ from cabflow import storage
 from cabflow.llm import common
 
 SPAN = 13
-GRAM = 6
+GRAM = 7
 #: A document is contaminated if at least one in so many of its words is hit.
 HIT_ONE_IN = 20
 SEGMENT_WORDS = 4096
@@ -30,64 +31,72 @@ PLACE = (1 << PLACE_BITS) - 1
 #: Fingerprints of a benchmark up to this many (8 bytes each) are sent to all tasks; more are joined by shuffle.
 BROADCAST_FINGERPRINTS = 4_000_000
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-WORD_OF_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+BETWEEN_WORDS_OF_ANY_CASE = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def words(text: Column) -> Column:
     """Letters, digits and non-ASCII characters between all others, A-Z in lower case; none for null."""
     ascii_only = F.octet_length(text) == F.char_length(text)
     lower = F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
-    return F.coalesce(F.regexp_extract_all(lower, F.lit(WORD), F.lit(0)), F.array().cast("array<string>"))
+    return F.coalesce(F.array_remove(F.split(lower, BETWEEN_WORDS), ""), F.array().cast("array<string>"))
 
 
-def runs(sequence: Column, size: int, make) -> Column:
-    """``make(start)`` for each start, from 0, of a run of ``size`` elements; an empty array if there is none."""
-    return F.transform(F.when(F.size(sequence) >= size, F.sequence(F.lit(0), F.size(sequence) - size))
-                       .otherwise(F.array().cast("array<int>")), make)
+def word_hashes(text: Column) -> Column:
+    return F.transform(words(text), lambda w: F.xxhash64(w))
 
 
-def gram_hashes(sequence: Column, size: int) -> Column:
-    """Hash of each run of ``size`` words, its lowest bits replaced by its position."""
-    return runs(sequence, size, lambda i: F.xxhash64(F.slice(sequence, i + 1, size)).bitwiseAND(F.lit(~PLACE)).bitwiseOR(i.cast("long")))
+def widen(rows: DataFrame, array: str, result: str, width: int, size: int, combine) -> DataFrame:
+    """Adds ``result``: what ``combine`` makes of each ``size`` neighbours, given that of each ``width`` neighbours.
+
+    Runs grow by joining two shorter ones, which may overlap. Places less
+    than ``size`` from the end hold other values.
+    """
+    while width < size:
+        step = min(width, size - width)
+        later = F.slice(array, step + 1, F.greatest(F.size(array) - step, F.lit(0)))
+        rows = rows.withColumn(f"{result}{width + step}", F.zip_with(array, later, lambda a, b: combine(a, b)))
+        array, width = f"{result}{width + step}", width + step
+    return rows.withColumn(result, F.col(array))
 
 
-def winnow(hashes: Column, window: int) -> Column:
-    """The smallest hash of each window, each once."""
-    return F.array_distinct(runs(hashes, window, lambda i: F.array_min(F.slice(hashes, i + 1, window))))
+def add_run_hashes(rows: DataFrame, span: int) -> DataFrame:
+    """``gram`` and ``span``: hashes of the short and long runs of words from each place, given ``run``, those of the words."""
+    gram = min(GRAM, span)
+    return widen(widen(rows, "run", "gram", 1, gram, F.xxhash64), "gram", "span", gram, span, F.xxhash64)
 
 
-def segments(rows: DataFrame, span: int) -> DataFrame:
-    """``words`` in overlapping parts that hold every span; ``base`` is a part's first word."""
-    return rows.select("*", F.explode(F.transform(
-        F.sequence(F.lit(0), F.greatest(F.size("words") - span, F.lit(0)), F.lit(SEGMENT_WORDS)),
-        lambda i: F.struct(i.alias("base"), F.slice("words", i + 1, SEGMENT_WORDS + span - 1).alias("part")))).alias("s")
-    ).select(*[c for c in rows.columns if c != "words"], "s.base", F.col("s.part").alias("words"))
+def _until(array: str, size: int) -> Column:
+    """The places of an array from which a run of ``size`` fits."""
+    return F.slice(array, 1, F.greatest(F.size(array) - size + 1, F.lit(0)))
 
 
 def fingerprints(rows: DataFrame, span: int) -> DataFrame:
-    """``print``, its place ``at`` and ``near``, the words of all spans around it, which begin at ``near_at``."""
+    """``print``, with the hashes ``spans`` of all spans that hold its run, and ``first``, where these begin.
+
+    ``rows`` has the hashes of a text's words as ``run``.
+    """
     gram = min(GRAM, span)
-    keys = [c for c in rows.columns if c != "words"]
-    hashed = segments(rows, span).select("*", gram_hashes(F.col("words"), gram).alias("hashes"))
-    picked = hashed.select("*", winnow(F.col("hashes"), span - gram + 1).alias("picked"))
+    window = span - gram + 1
+    keys = [c for c in rows.columns if c != "run"]
+    starts = F.sequence(F.lit(0), F.greatest(F.size("run") - span, F.lit(0)), F.lit(SEGMENT_WORDS))
+    parts = rows.select(*keys, F.explode(F.transform(starts, lambda i: F.struct(
+        i.alias("base"), F.slice("run", i + 1, SEGMENT_WORDS + span - 1).alias("run")))).alias("part"))
+    hashed = add_run_hashes(parts.select(*keys, "part.*"), span).select(
+        *keys, "base", _until("span", span).alias("spans"), F.transform(
+            _until("gram", gram), lambda h, i: h.bitwiseAND(F.lit(~PLACE)).bitwiseOR(i.cast("long"))).alias("hashes"))
+    picked = widen(hashed, "hashes", "least", 1, window, F.least).select(
+        *keys, "base", "spans", F.array_distinct(_until("least", window)).alias("picked"))
 
     def hit(h: Column) -> Column:
         at = h.bitwiseAND(F.lit(PLACE)).cast("int")
-        first = F.greatest(at - (span - gram), F.lit(0))
-        return F.struct(h.bitwiseAND(F.lit(~PLACE)).alias("print"), (F.col("base") + first).alias("near_at"),
-                        F.slice("words", first + 1, at - first + span).alias("near"))
+        first = F.greatest(at - (window - 1), F.lit(0))
+        return F.struct(h.bitwiseAND(F.lit(~PLACE)).alias("print"), (F.col("base") + first).alias("first"),
+                        F.slice("spans", first + 1, at - first + 1).alias("spans"))
 
     return picked.select(*keys, F.explode(F.transform("picked", hit)).alias("hit")).select(*keys, "hit.*")
 
 
-def spans(column: str, span: int, first: Column) -> Column:
-    """Place, size and 96-bit hash of every span in an array of words."""
-    return F.explode(runs(F.col(column), span, lambda i: F.struct(
-        (first + i).alias("at"), F.lit(span).alias("size"), F.xxhash64(F.slice(column, i + 1, span)).alias("hash1"),
-        F.hash(F.slice(column, i + 1, span)).alias("hash2")))).alias("span")
-
-
 def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """All rows of ``docs``: its id column, text keys, ``n_words``, ``n_hit``, ``items`` (sorted strings) and ``contaminated``.
@@ -97,26 +106,25 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     Items with the same id count once; an item without an id hits words but
     is not listed.
     """
-    items = (benchmark.select(F.col(item_col).cast("string").alias("item"), words(F.col(item_text_col)).alias("words"))
-             .where(F.size("words") > 0))
-    sizes = [r[0] for r in items.select(F.least(F.size("words"), F.lit(SPAN))).distinct().collect()]
-    texts = docs.select(*common.text_key(F.col(text_col)), words(F.col(text_col)).alias("words"))
+    items = (benchmark.select(F.col(item_col).cast("string").alias("item"), word_hashes(F.col(item_text_col)).alias("run"))
+             .where(F.size("run") > 0))
+    sizes = [r[0] for r in items.select(F.least(F.size("run"), F.lit(SPAN))).distinct().collect()]
+    texts = docs.select(*common.text_key(F.col(text_col)), word_hashes(F.col(text_col)).alias("run"))
     found = None
     for span in sorted(sizes):
-        own = items.where(F.size("words") >= SPAN if span == SPAN else F.size("words") == span)
-        passages = own.select("item", spans("words", span, F.lit(0))).select("item", "span.hash1", "span.hash2").distinct()
-        prints = fingerprints(own.select("words"), span).select("print").distinct()
-        hits = texts.where(F.size("words") >= span).transform(fingerprints, span).join(
-            storage.broadcast_if_small(prints, BROADCAST_FINGERPRINTS), "print", "left_semi")
-        extended = hits.select("key1", "key2", spans("near", span, F.col("near_at"))).select("key1", "key2", "span.*").distinct()
-        shared = extended.join(passages.select("hash1", "hash2").distinct(), ["hash1", "hash2"], "left_semi")
+        own = items.where(F.size("run") >= SPAN if span == SPAN else F.size("run") == span)
+        passages = add_run_hashes(own, span).select("item", F.explode(_until("span", span)).alias("hash")).distinct()
+        prints = fingerprints(own.select("run"), span).select("print").distinct()
+        hits = fingerprints(texts, span).join(storage.broadcast_if_small(prints, BROADCAST_FINGERPRINTS), "print", "left_semi")
+        extended = hits.select("key1", "key2", "first", F.posexplode("spans").alias("place", "hash")).select(
+            "key1", "key2", (F.col("first") + F.col("place")).alias("at"), F.lit(span).alias("size"), "hash").distinct()
+        shared = extended.join(passages.select("hash").distinct(), "hash", "left_semi")
         kept = common.stored(shared, "passages")
-        named = kept.select("key1", "key2", "hash1", "hash2").distinct().join(passages, ["hash1", "hash2"]).select("key1", "key2", "item")
+        named = kept.select("key1", "key2", "hash").distinct().join(passages, "hash").select("key1", "key2", "item")
         part = kept.select("key1", "key2", "at", "size"), named
         found = part if found is None else (found[0].union(part[0]), found[1].union(part[1]))
-    counted = docs.select(F.col(id_col), *common.text_key(F.col(text_col)), F.coalesce(F.size(F.regexp_extract_all(
-        F.col(text_col), F.lit(WORD_OF_ANY_CASE), F.lit(0))), F.lit(0)).cast("long").alias("n_words"))
-    counted = counted.withColumn("n_words", F.greatest("n_words", F.lit(0).cast("long")))
+    n_words = F.size(F.array_remove(F.split(F.coalesce(F.col(text_col), F.lit("")), BETWEEN_WORDS_OF_ANY_CASE), ""))
+    counted = docs.select(F.col(id_col), *common.text_key(F.col(text_col)), n_words.cast("long").alias("n_words"))
     no_items = F.array().cast("array<string>")
     if found is None:
         joined = counted.select("*", F.lit(0).cast("long").alias("n_hit"), no_items.alias("items"))
