@@ -89,6 +89,14 @@ def ragged(starts, lengths):
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)
 
 
+def small_batches(batches, n_bytes: int = 8 << 20) -> Iterator:
+    """Arrow batches cut to about ``n_bytes``, so that a task holds what it derives from few texts at a time."""
+    for batch in batches:
+        rows = max(1, batch.num_rows * n_bytes // max(1, batch.nbytes))
+        for start in range(0, max(1, batch.num_rows), rows):
+            yield batch.slice(start, rows)
+
+
 def text_bytes(column) -> list[bytes]:
     """The texts of an Arrow string column as UTF-8; null is the empty text."""
     import pyarrow as pa

@@ -187,7 +187,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     def run(batches):
         scan = scanner(*known).scan
-        for batch in batches:
+        for batch in common.small_batches(batches):
             found = [scan(text) for text in common.text_bytes(batch.column(1))]
             columns = zip(*found, strict=True) if found else [()] * 3
             yield pa.RecordBatch.from_arrays(

@@ -53,7 +53,7 @@ def pack(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str
                 [batch.column(0).take(pa.array(at, pa.int64())), pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()),
                  content, pa.array(totals, pa.int64())], schema.names)
 
-        for batch in batches:
+        for batch in common.small_batches(batches):
             columns, size = ([], [], [], [], []), 0
             for row, found in enumerate(tokens.encoder(definition).encode(common.text_bytes(batch.column(1)))):
                 lengths = piece_lengths(len(found) + 1, max_length)

@@ -189,7 +189,7 @@ def count_contexts(texts: DataFrame, order: int = ORDER) -> DataFrame:
         def out(found, n):
             return pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(n)], ["gram", "n"])
 
-        for batch in batches:
+        for batch in common.small_batches(batches):
             for group in pieces(common.text_bytes(batch.column(0)), order):
                 packed, _, ends = grams(group, order)
                 scored = np.ones(len(packed), bool)
@@ -235,7 +235,7 @@ def count_words(texts: DataFrame) -> DataFrame:
 
     def run(batches):
         counts = Counter()
-        for batch in batches:
+        for batch in common.small_batches(batches):
             for text in common.text_bytes(batch.column(0)):
                 for block in common.byte_blocks(text):
                     counts.update(block.translate(common.LOWER).split())
@@ -286,7 +286,7 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "word binary, times long, n_tokens long, n_known long, base_score double, score double")])
 
     def run(batches):
-        for batch in batches:
+        for batch in common.small_batches(batches):
             texts, numbers = common.text_bytes(batch.column(2)), batch.column(0).to_pylist()
             rare, sums = ([], [], []), ([], [], [])
             known = head.value

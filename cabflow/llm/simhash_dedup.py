@@ -76,7 +76,7 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     def run(batches):
         import numpy as np
 
-        for batch in batches:
+        for batch in common.small_batches(batches):
             found = np.array([simhash(t, shingle_words) for t in common.text_bytes(batch.column(1))], np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], [id_col, "fingerprint"])
 

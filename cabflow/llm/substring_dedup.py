@@ -169,7 +169,7 @@ def find_repeats(texts: DataFrame, window: int = WINDOW) -> DataFrame:
         import numpy as np
 
         roll, dealer = Rolling(), Dealer(bits)
-        for batch in batches:
+        for batch in common.small_batches(batches):
             keys = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)
             for key, text in zip(keys, common.text_bytes(batch.column(2)), strict=True):
                 for at, words in word_blocks(text, anchor - 1):
@@ -183,7 +183,7 @@ def find_repeats(texts: DataFrame, window: int = WINDOW) -> DataFrame:
         import numpy as np
 
         roll, dealer = Rolling(), Dealer(bits)
-        for batch in batches:
+        for batch in common.small_batches(batches):
             keys = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)
             anchors = batch.column(3)
             for i, (key, text) in enumerate(zip(keys, common.text_bytes(batch.column(2)), strict=True)):
@@ -224,7 +224,7 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", window: int = WINDOW
     def run(batches):
         import numpy as np
 
-        for batch in batches:
+        for batch in common.small_batches(batches):
             places, counts, kept = batch.column("_places"), ([], []), []
             for i, text in enumerate(common.text_bytes(batch.column(text_col))):
                 words = text.split()

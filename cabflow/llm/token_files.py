@@ -36,8 +36,8 @@ TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 SCALE_BITS = 20
 SCALE = 1 << SCALE_BITS
-BLOCK_TOKENS = 1 << 20
-SEGMENT_STEPS = 1 << 9
+BLOCK_TOKENS = 1 << 19
+SEGMENT_STEPS = 1 << 8
 MAX_LANES = 1 << 10
 #: A lane's state stays at or above this; below it, a word is read.
 LOW = 1 << 31
@@ -138,7 +138,7 @@ def _ordered_ids(docs: DataFrame, definition: str, id_col: str, text_col: str, e
         import numpy as np
 
         before = 0
-        for batch in batches:
+        for batch in common.small_batches(batches):
             found = [np.append(ids, np.uint32(end_id)).astype(kind)
                      for ids in tokens.encoder(definition).encode(common.text_bytes(batch.column(2)))]
             sizes = np.array([len(ids) for ids in found], np.int64)

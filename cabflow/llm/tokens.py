@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -18,6 +19,8 @@ CHUNK_BYTES = 4 << 20
 #: Distinct units whose ids a Python worker remembers.
 MAX_KNOWN_UNITS = 600_000
 _CUT = re.compile(rb"(?<=[!-~])(?= )")
+#: A word of ASCII and Latin-1 letters, after a space or not: one piece to every supported pattern.
+_WORD = re.compile(rb" ?(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+")
 _LETTER, _PUNCTUATION, _SOLID, _LATIN1_LEAD = 1, 2, 4, 0xC3
 
 
@@ -30,6 +33,12 @@ def _byte_classes():
     return classes
 
 
+def _byte_letters() -> dict[int, int]:
+    """Byte-level tokenizers write printable bytes as themselves and the others, in order, as letters from 256."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    return {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in printable)}
+
+
 def tokenizer_definition(name: str, folder: str | None = None) -> str:
     """Content of a tokenizer file; the folder defaults to the one that ``TOKENIZER_DIR`` names."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
@@ -56,6 +65,26 @@ class Encoder:
         self.tokenizer.encode_special_tokens = True
         self.known: dict[bytes, bytes] = {}
         self.classes = _byte_classes()
+        self.letters = _byte_letters()
+        normal = self.tokenizer.normalizer
+        self.folds_case = normal is not None and normal.normalize_str("A\u00c9") == "a\u00e9"
+        self.drops_space = self._plain(" a") == self._plain("a")
+        words = [" Word", "\u00c9t\u00e9", " stra\u00dfe", "na\u00efvely", " I", "\u00c0\u00e0"]
+        self.knows_words = all(self._word_ids(w.encode()) == self._plain(w) for w in words)
+
+    def _plain(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _word_ids(self, word: bytes) -> list[int]:
+        """Ids of one word straight from the merge table, without the tokenizer's work around it."""
+        text = word.decode()
+        if self.drops_space:
+            text = text.lstrip()
+        if self.folds_case:
+            text = text.lower()
+        if not text.isascii():
+            text = text.encode().decode("latin-1").translate(self.letters)
+        return [t.id for t in self.tokenizer.model.tokenize(text.replace(" ", "\u0120"))]  # the letter of byte 32
 
     def _unit_starts(self, data, bounds):
         """Where units begin; ``bounds`` are the ends of the parts in ``data``."""
@@ -66,27 +95,32 @@ class Encoder:
         kind[lead[(data[lead] != 0x97) & (data[lead] != 0xB7)]] = _SOLID | _LETTER  # all but the signs for times and divided by
         start = np.zeros(len(data) + 1, bool)
         start[1:-1] = ((data[1:] == 32) & (kind[:-1] & _SOLID > 0)) | ((kind[:-1] & _LETTER > 0) & (kind[1:] & _PUNCTUATION > 0))
+        if self.drops_space:
+            start[1:-1] |= data[:-1] == 32
         start[bounds] = True
         return np.flatnonzero(start)
 
     def _ids_of(self, units: list[bytes]) -> list[bytes]:
-        import numpy as np
-
         new = [u for u in units if u not in self.known]
         if len(self.known) + len(new) > MAX_KNOWN_UNITS:
             self.known.clear()
             new = units
+        if self.knows_words:
+            words = [u for u in new if _WORD.fullmatch(u)]
+            self.known.update((w, array("I", self._word_ids(w)).tobytes()) for w in words)
+            new = [u for u in new if u not in self.known]
         coded = self.tokenizer.encode_batch_fast([u.decode("utf-8", "replace") for u in new], add_special_tokens=False)
-        self.known.update((u, np.array(c.ids, "<u4").tobytes()) for u, c in zip(new, coded, strict=True))
+        self.known.update((u, array("I", c.ids).tobytes()) for u, c in zip(new, coded, strict=True))
         return [self.known[u] for u in units]
 
     def _encode_parts(self, parts: list[bytes]) -> list:
         import numpy as np
         import pyarrow as pa
 
-        from cabflow.llm.common import ragged
+        from cabflow.llm.common import LOWER
 
-        data = np.frombuffer(b"".join(parts), np.uint8)
+        text = b"".join(parts)
+        data = np.frombuffer(text.translate(LOWER) if self.folds_case else text, np.uint8)
         if not len(data):
             return [np.zeros(0, np.uint32)] * len(parts)
         bounds = np.concatenate([[0], np.cumsum([len(p) for p in parts])])
@@ -96,7 +130,7 @@ class Encoder:
         coded = self._ids_of(units.dictionary.to_pylist())
         sizes = np.array([len(c) // 4 for c in coded])
         at = units.indices.to_numpy()
-        ids = np.frombuffer(b"".join(coded), "<u4")[ragged((np.cumsum(sizes) - sizes)[at], sizes[at])]
+        ids = np.frombuffer(b"".join(map(coded.__getitem__, at.tolist())), np.uint32)
         ends = np.concatenate([[0], np.cumsum(sizes[at])])[np.searchsorted(starts, bounds)]
         return [ids[a:b] for a, b in zip(ends, ends[1:], strict=False)]
 
