@@ -125,13 +125,21 @@ class Encoder:
             return [np.zeros(0, np.uint32)] * len(parts)
         bounds = np.concatenate([[0], np.cumsum([len(p) for p in parts])])
         starts = self._unit_starts(data, bounds)
+        bounds = np.searchsorted(starts, bounds)
+        if self.drops_space:  # a space on its own has no ids
+            sizes = np.diff(starts)
+            blank = (sizes == 1) & (data[starts[:-1]] == 32)
+            stays = np.ones(len(data), bool)
+            stays[starts[:-1][blank]] = False
+            data, bounds = data[stays], np.concatenate([[0], np.cumsum(~blank)])[bounds]
+            starts = np.concatenate([[0], np.cumsum(sizes[~blank])])
         units = pa.Array.from_buffers(pa.binary(), len(starts) - 1,
                                       [None, pa.py_buffer(starts.astype(np.int32)), pa.py_buffer(data)]).dictionary_encode()
         coded = self._ids_of(units.dictionary.to_pylist())
         sizes = np.array([len(c) // 4 for c in coded])
         at = units.indices.to_numpy()
         ids = np.frombuffer(b"".join(map(coded.__getitem__, at.tolist())), np.uint32)
-        ends = np.concatenate([[0], np.cumsum(sizes[at])])[np.searchsorted(starts, bounds)]
+        ends = np.concatenate([[0], np.cumsum(sizes[at])])[bounds]
         return [ids[a:b] for a, b in zip(ends, ends[1:], strict=False)]
 
     def encode(self, texts: list[bytes]) -> Iterator:
