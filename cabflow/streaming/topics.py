@@ -7,8 +7,8 @@ value, timestamp``. Three transports are supported:
   Kafka connector on the classpath);
 * a **topic dump** - a Parquet table of stored records, read as a file
   stream (every record in one micro-batch) or as a batch;
-* a **file topic** - a folder of Parquet segments, one per publish, read
-  segment by segment. It keeps a stream restartable and lets a job stop
+* a **file topic** - a folder of Parquet segments, one folder per publish.
+  It keeps a stream restartable and lets a job stop
   part-way through a topic and resume from its checkpoint.
 
 Sinks write each micro-batch to ``<sink>/batch_id=<n>`` with overwrite, so a
@@ -43,11 +43,10 @@ def dump_stream(spark: SparkSession, dump_path: str, topic: str) -> DataFrame:
     """Records of ``topic`` from a Parquet topic dump, as a stream."""
     folder, name = os.path.split(dump_path.rstrip("/"))
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    is_local_dir = "://" not in dump_path and os.path.isdir(dump_path)
-    if name.endswith(".parquet") and not is_local_dir:
-        stream = reader.option("pathGlobFilter", name).parquet(folder)
-    else:
+    if storage.is_folder(spark, dump_path):
         stream = reader.parquet(dump_path)
+    else:
+        stream = reader.option("pathGlobFilter", name).parquet(folder)
     return stream.filter(F.col("topic") == topic)
 
 
@@ -74,10 +73,11 @@ def kafka_stream(spark: SparkSession, servers: str, topic: str, starting_offsets
 
 # ---------------------------------------------------------------- file topics
 
-def publish_segment(records: DataFrame, topic_dir: str) -> None:
-    """Append one segment of records (Kafka's columns) to a file topic."""
-    records.select(*[F.col(f.name).cast(f.dataType) for f in MESSAGE_SCHEMA.fields]).write.mode("append").parquet(
-        topic_dir)
+def publish_segment(records: DataFrame, topic_dir: str, number: int) -> None:
+    """Add one segment of records (Kafka's columns) to a file topic, unless it is there already."""
+    path = f"{topic_dir}/segment-{number:06d}"
+    if not storage.exists(records.sparkSession, f"{path}/_SUCCESS"):
+        records.select(*[F.col(f.name).cast(f.dataType) for f in MESSAGE_SCHEMA.fields]).write.mode("overwrite").parquet(path)
 
 
 # Largest offset range of one segment: bounds the size of a micro-batch.
@@ -95,22 +95,19 @@ def publish_in_segments(records: DataFrame, topic_dir: str, segments: int, first
 
     Segment ``s`` holds the records whose offset falls in the s-th equal
     slice of the offset range, across all partitions, like successive polls
-    of a broker. Each segment is a separate write, so segments arrive in
-    order; read one per trigger, they bound the size of a micro-batch.
+    of a broker. Each segment is a folder of its own, of as many files as its
+    write gives. Segments published before are left alone.
     """
     if max_offset is None:
         max_offset = records.agg(F.max("offset")).first()[0] or 0
     size = max_offset // segments + 1
-    seg = F.floor(F.col("offset") / F.lit(size))
     for s in range(first, segments if last is None else last):
-        publish_segment(records.filter(seg == s), topic_dir)
+        publish_segment(records.filter((F.col("offset") >= s * size) & (F.col("offset") < (s + 1) * size)), topic_dir, s)
 
 
-def file_topic_stream(spark: SparkSession, topic_dir: str, segments_per_trigger: int | None = 1) -> DataFrame:
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if segments_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(segments_per_trigger))
-    return reader.parquet(topic_dir)
+def file_topic_stream(spark: SparkSession, topic_dir: str) -> DataFrame:
+    """All segments not read yet, as one micro-batch when run over what is available."""
+    return spark.readStream.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", "true").parquet(topic_dir)
 
 
 # ---------------------------------------------------------------- runs and sinks

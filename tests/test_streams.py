@@ -57,3 +57,15 @@ def test_changelog_stream_equals_replay_across_batches_and_chunks(spark):
     replayed = streams.changelog_replay(records, bucket_size=4).collect()
     assert sorted(map(tuple, streamed)) == sorted(map(tuple, replayed))
     assert max(r["count"] for r in streamed) == 14
+
+
+def test_changelog_of_a_topic_of_many_files_counts_in_order_and_only_once(spark, sf001, tmp_path):
+    from cabflow.sources import tables
+    from cabflow.streaming import topics
+
+    folder = f"{tmp_path}/data"
+    tables.ride_messages(spark, sf001).repartition(12).write.parquet(f"{folder}/ride_messages.parquet")
+    wanted = sorted(map(tuple, streams.changelog_replay(topics.dump_batch(spark, f"{folder}/ride_messages.parquet", "rides")).collect()))
+    for _ in range(2):
+        found = streams.stream_count_changelog(spark, folder, run_dir=f"{tmp_path}/run", segments=3)
+        assert sorted(map(tuple, found.collect())) == wanted
