@@ -1,4 +1,7 @@
-"""Run one job from the command line: ``python -m cabflow JOB DATA_DIR [--rows N]``."""
+"""Run one job from the command line: ``python -m cabflow JOB DATA_DIR [--rows N]``.
+
+The exit code is 1 if a data check has status ``error``.
+"""
 
 from __future__ import annotations
 
@@ -50,8 +53,9 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(master=args.master)
     df = fn(spark, args.data_dir)
     df.show(args.rows, truncate=False)
+    failed = args.job == "check_suite" and df.filter("status = 'error'").count() > 0
     spark.stop()
-    return 0
+    return int(failed)
 
 
 if __name__ == "__main__":

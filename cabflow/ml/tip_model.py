@@ -103,7 +103,10 @@ def split_rows(features: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
     n = labelled.count()
     frac = eval_fraction(n)
     u = unit_hash(FEATURE_TABLE_COLUMNS, seed)
-    return labelled.withColumn("split", F.when(u < frac, F.lit("eval")).otherwise(F.lit("train")))
+    if not frac:
+        return labelled.withColumn("split", F.lit("train"))
+    cut = labelled.agg(F.percentile_approx(u, frac, 100_000)).first()[0]  # of the hashes, so that the share is met
+    return labelled.withColumn("split", F.when(u <= cut, F.lit("eval")).otherwise(F.lit("train")))
 
 
 def ml_data_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,24 +170,23 @@ def model_path(spark: SparkSession, data_dir: str) -> str:
     import cabflow
 
     digest = _package_digest(os.path.dirname(os.path.abspath(cabflow.__file__)))
-    return f"{storage.dataset_root(spark, data_dir)}/models/tip_linear-{digest}"
+    version = storage.source_version(spark, tables.table_path(data_dir, "yellow_trips"))
+    return f"{storage.dataset_root(spark, data_dir)}/models/tip_linear-{digest}-{version}"
 
 
 def fit_tip_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     """Fit on the 'train' rows and save the pipeline under the dataset's model folder."""
-    train = split_rows(_features(spark, data_dir)).filter(F.col("split") == "train").drop("split")
+    train = split_rows(_features(spark, data_dir)).filter(F.col("split") == "train").drop("split").persist()
     model = fit_pipeline(train)
+    train.unpersist()
     model.write().overwrite().save(model_path(spark, data_dir))
     return model
 
 
 def load_tip_model(spark: SparkSession, data_dir: str) -> PipelineModel:
-    """The saved model of this dataset, fitted first if there is none."""
+    """The saved model of the present trips, fitted first if there is none."""
     path = model_path(spark, data_dir)
-    try:
-        return PipelineModel.load(path)
-    except Exception:
-        return fit_tip_model(spark, data_dir)
+    return PipelineModel.load(path) if storage.exists(spark, f"{path}/metadata/_SUCCESS") else fit_tip_model(spark, data_dir)
 
 
 def predict(model: PipelineModel, rows: DataFrame, keep: list[str]) -> DataFrame:

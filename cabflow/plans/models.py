@@ -54,16 +54,13 @@ def stage_trips(
     trip_type: str | int = "trip_type",
     ehail_fee: str | int = "ehail_fee",
     tiebreak: list[str] | None = None,
-    limit: int | None = None,
 ) -> DataFrame:
     """Stage green or yellow trips into the 22 staged columns.
 
     Drops null vendors, keeps one whole row per (vendor, pickup time), adds
     the trip key, renames, casts codes to bigint and money to decimal(38,9),
     and decodes the payment type. ``trip_type`` and ``ehail_fee`` name a
-    column or give a constant for services that lack it. ``limit`` keeps
-    only the first rows by trip key, for quick trial runs; by default every
-    row is staged.
+    column or give a constant for services that lack it.
     """
     df = raw.filter(F.col("VendorID").isNotNull())
     df = dedup_first(df, ["VendorID", pickup], tiebreak)
@@ -71,7 +68,7 @@ def stage_trips(
     def const_or_col(v, cast):
         return (F.lit(v) if not isinstance(v, str) else F.col(v)).cast(cast)
 
-    staged = df.select(
+    return df.select(
         trip_key("VendorID", pickup).alias("tripid"),
         F.col("VendorID").cast("bigint").alias("vendorid"),
         F.col("RatecodeID").cast("bigint").alias("ratecodeid"),
@@ -97,7 +94,6 @@ def stage_trips(
         payment_type_description("payment_type").alias("payment_type_description"),
         to_staged_decimal("congestion_surcharge").alias("congestion_surcharge"),
     )
-    return staged.orderBy("tripid").limit(limit) if limit is not None else staged
 
 
 def stg_green_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,7 +231,7 @@ def monthly_zone_revenue(spark: SparkSession, data_dir: str, fail_on_error: bool
     """
     configure(spark)
     fact = fact_trips(spark, data_dir)
-    mart = storage.store_table(build_monthly_zone_revenue(fact).coalesce(1), spark, data_dir, "monthly_zone_revenue")
+    mart = storage.store_table(build_monthly_zone_revenue(fact), spark, data_dir, "monthly_zone_revenue")
     checks = storage.store_table(quality.report(mart_checks(mart)), spark, data_dir, "monthly_zone_revenue_checks")
     if fail_on_error:
         quality.raise_on_errors(checks)

@@ -13,6 +13,7 @@ import hashlib
 import os
 import re
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,11 +32,38 @@ def workspace(spark: SparkSession) -> str:
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         base = tempfile.mkdtemp(prefix="cabflow-")
         spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/") + "/" + _WORKSPACE_SUBDIR
 
 
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's file system of a path, and the path."""
+    jvm = spark.sparkContext._jvm
+    at = jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), at
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    files, at = _file_system(spark, path)
+    return files.exists(at)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path on any storage is a folder; raises if there is nothing."""
+    files, at = _file_system(spark, path)
+    return files.getFileStatus(at).isDirectory()
+
+
+def source_version(spark: SparkSession, path: str) -> str:
+    """Changes whenever a file or a folder of files at ``path`` is written anew."""
+    files, at = _file_system(spark, path)
+    parts = sorted(f"{s.getPath().getName()} {s.getLen()} {s.getModificationTime()}" for s in files.listStatus(at))
+    return hashlib.sha1("\n".join(parts).encode("utf-8")).hexdigest()[:12]
+
+
 def dataset_tag(data_dir: str) -> str:
     """A short stable name for a source folder, used to namespace outputs."""
     norm = os.path.abspath(data_dir.rstrip("/")) if "://" not in data_dir else data_dir.rstrip("/")
@@ -65,20 +93,24 @@ def store_table(
     partition_by: list[str] | None = None,
     sort_within: list[str] | None = None,
     mode: str = "overwrite",
+    managed: bool = False,
 ) -> DataFrame:
     """Persist ``df`` as catalog table ``name`` and return its stored rows.
 
-    The table's files sit under the dataset root, so a rerun with
-    ``mode='overwrite'`` replaces the table and ``'append'`` adds to it.
+    With ``mode='overwrite'`` the rows go to a new folder, to which the
+    table then points, so frames that read the earlier version stay valid;
+    ``'append'`` adds to the table. A ``managed`` table's files belong to the
+    catalog, which deletes them when the table is replaced.
     Reading the stored table back cuts the lineage: later steps and retries
     start from the files, not from a recomputation.
     """
     db = database_for(spark, data_dir)
-    path = f"{dataset_root(spark, data_dir)}/tables/{name}"
     out = df
     if sort_within:
         out = out.sortWithinPartitions(*sort_within)
-    writer = out.write.mode(mode).format("parquet").option("path", path)
+    writer = out.write.mode(mode).format("parquet")
+    if not managed and not (mode == "append" and spark.catalog.tableExists(f"{db}.{name}")):
+        writer = writer.option("path", f"{dataset_root(spark, data_dir)}/tables/{name}/{uuid.uuid4().hex}")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(f"`{db}`.`{name}`")
@@ -86,10 +118,6 @@ def store_table(
     return spark.table(f"`{db}`.`{name}`")
 
 
-def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    return f"{dataset_root(spark, data_dir)}/tables/{name}"
-
-
 def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """Hint a broadcast only after checking the side is small.
 

@@ -10,9 +10,11 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from cabflow import storage
 from cabflow.operators.cleaning import normalize_timestamps
-from cabflow.plans import lake, models
+from cabflow.plans import lake
 from cabflow.schemas import YELLOW_SCHEMA
+from cabflow.sinks.files import write_parquet
 from cabflow.sources import csv_files, tables
 from cabflow.streaming import topics
 
@@ -46,19 +48,38 @@ def test_normalize_timestamps_picks_the_service_pair(spark):
     assert dict(out.dtypes)["lpep_pickup_datetime"] == "timestamp"
 
 
-def test_staging_limit_is_opt_in(spark, sf001):
-    full = models.stage_trips(tables.green_trips(spark, sf001), "lpep_pickup_datetime", "lpep_dropoff_datetime")
-    limited = models.stage_trips(tables.green_trips(spark, sf001), "lpep_pickup_datetime", "lpep_dropoff_datetime",
-                                 limit=100)
-    assert limited.count() == 100 and full.count() > 100
-
-
 def test_monthly_scan_prunes_lake_partitions(spark, sf001):
     lake.csv_to_parquet_backfill(spark, sf001)
-    df = lake.monthly_scan(spark, sf001, "yellow", 2020, [2])
+    written = spark.read.parquet(lake.lake_path(spark, sf001, "yellow"))
+    year, month = written.select("year", "month").first()
+    df = lake.monthly_scan(spark, sf001, "yellow", year, [month])
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan
-    assert df.select("month").distinct().collect() in ([], [(2,)])
+    assert df.count() == written.filter((F.col("year") == year) & (F.col("month") == month)).count() > 0
+
+
+def test_streams_read_a_folder_by_local_path_and_by_uri(spark, sf001, tmp_path):
+    path = f"{tmp_path}/ride_messages.parquet"
+    dump = tables.ride_messages(spark, sf001)
+    dump.repartition(12).write.parquet(path)
+    for place in (path, f"file://{path}"):
+        name = "rides_" + str(place.startswith("file"))
+        query = (topics.dump_stream(spark, place, "rides").writeStream.format("memory").queryName(name)
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
+        assert spark.table(name).count() == dump.filter("topic = 'rides'").count() > 0
+
+
+def test_rebuilding_a_table_keeps_earlier_frames_readable(spark, tmp_path):
+    first = storage.store_table(spark.range(3), spark, str(tmp_path), "numbers")
+    assert storage.store_table(spark.range(5), spark, str(tmp_path), "numbers").count() == 5
+    assert first.count() == 3
+    assert storage.store_table(spark.range(2), spark, str(tmp_path), "numbers", mode="append").count() == 7
+
+
+def test_single_files_keep_the_aggregate_parallel(spark, tmp_path):
+    counts = spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count()
+    assert len(write_parquet(counts, f"{tmp_path}/one", single_file=True).inputFiles()) == 1
 
 
 def test_console_sink_runs(spark, sf001):
