@@ -36,9 +36,9 @@ TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 SCALE_BITS = 20
 SCALE = 1 << SCALE_BITS
-BLOCK_TOKENS = 1 << 19
+BLOCK_TOKENS = 1 << 20
 SEGMENT_STEPS = 1 << 8
-MAX_LANES = 1 << 10
+MAX_LANES = 1 << 11
 #: A lane's state stays at or above this; below it, a word is read.
 LOW = 1 << 31
 PART_BYTES = 64 << 20
@@ -158,11 +158,10 @@ def _count_tokens(ordered: DataFrame, kind: str) -> dict[int, int]:
         import numpy as np
 
         counts = np.zeros(1, np.int64)
-        for batch in batches:
-            for ids in batch.column(0).to_pylist():
-                more = np.bincount(np.frombuffer(ids, kind), minlength=len(counts))
-                more[:len(counts)] += counts
-                counts = more
+        for batch in common.small_batches(batches):
+            more = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), kind), minlength=len(counts))
+            more[:len(counts)] += counts
+            counts = more
         seen = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int64()), pa.array(counts[seen])], ["token", "n"])
 

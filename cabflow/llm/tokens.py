@@ -14,10 +14,11 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 CHUNK_BYTES = 4 << 20
 #: Distinct units whose ids a Python worker remembers.
-MAX_KNOWN_UNITS = 600_000
+MAX_KNOWN_UNITS = 500_000
 _CUT = re.compile(rb"(?<=[!-~])(?= )")
 #: A word of ASCII and Latin-1 letters, after a space or not: one piece to every supported pattern.
 _WORD = re.compile(rb" ?(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+")
@@ -103,8 +104,8 @@ class Encoder:
     def _ids_of(self, units: list[bytes]) -> list[bytes]:
         new = [u for u in units if u not in self.known]
         if len(self.known) + len(new) > MAX_KNOWN_UNITS:
-            self.known.clear()
-            new = units
+            self.known = dict(islice(self.known.items(), MAX_KNOWN_UNITS // 2))  # frequent units were met first
+            new = [u for u in units if u not in self.known]
         if self.knows_words:
             words = [u for u in new if _WORD.fullmatch(u)]
             self.known.update((w, array("I", self._word_ids(w)).tobytes()) for w in words)
