@@ -18,7 +18,7 @@ from itertools import islice
 
 CHUNK_BYTES = 4 << 20
 #: Distinct units whose ids a Python worker remembers.
-MAX_KNOWN_UNITS = 500_000
+MAX_KNOWN_UNITS = 250_000
 _CUT = re.compile(rb"(?<=[!-~])(?= )")
 #: A word of ASCII and Latin-1 letters, after a space or not: one piece to every supported pattern.
 _WORD = re.compile(rb" ?(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+")
