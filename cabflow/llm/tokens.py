@@ -34,10 +34,10 @@ def _byte_classes():
     return classes
 
 
-def _byte_letters() -> dict[int, int]:
+def _byte_letters() -> dict[int, str]:
     """Byte-level tokenizers write printable bytes as themselves and the others, in order, as letters from 256."""
     printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    return {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in printable)}
+    return {b: chr(256 + i) for i, b in enumerate(b for b in range(256) if b not in printable)}
 
 
 def tokenizer_definition(name: str, folder: str | None = None) -> str:
@@ -71,21 +71,24 @@ class Encoder:
         self.folds_case = normal is not None and normal.normalize_str("A\u00c9") == "a\u00e9"
         self.drops_space = self._plain(" a") == self._plain("a")
         words = [" Word", "\u00c9t\u00e9", " stra\u00dfe", "na\u00efvely", " I", "\u00c0\u00e0"]
-        self.knows_words = all(self._word_ids(w.encode()) == self._plain(w) for w in words)
+        self.knows_words = self._word_ids([w.encode() for w in words]) == [array("I", self._plain(w)).tobytes() for w in words]
 
     def _plain(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _word_ids(self, word: bytes) -> list[int]:
-        """Ids of one word straight from the merge table, without the tokenizer's work around it."""
-        text = word.decode()
+    def _word_ids(self, words: list[bytes]) -> list[bytes]:
+        """Ids of single words straight from the merge table, without the tokenizer's work around it."""
+        text = b",".join(words).decode()
         if self.drops_space:
-            text = text.lstrip()
+            text = text.replace(" ", "")
         if self.folds_case:
             text = text.lower()
-        if not text.isascii():
-            text = text.encode().decode("latin-1").translate(self.letters)
-        return [t.id for t in self.tokenizer.model.tokenize(text.replace(" ", "\u0120"))]  # the letter of byte 32
+        tokenize = self.tokenizer.model.tokenize
+        found = []
+        for word in text.split(","):
+            word = word.replace(" ", self.letters[32]) if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
+            found.append(array("I", [t.id for t in tokenize(word)]).tobytes())
+        return found
 
     def _unit_starts(self, data, bounds):
         """Where units begin; ``bounds`` are the ends of the parts in ``data``."""
@@ -108,7 +111,8 @@ class Encoder:
             new = [u for u in units if u not in self.known]
         if self.knows_words:
             words = [u for u in new if _WORD.fullmatch(u)]
-            self.known.update((w, array("I", self._word_ids(w)).tobytes()) for w in words)
+            if words:
+                self.known.update(zip(words, self._word_ids(words), strict=True))
             new = [u for u in new if u not in self.known]
         coded = self.tokenizer.encode_batch_fast([u.decode("utf-8", "replace") for u in new], add_special_tokens=False)
         self.known.update((u, array("I", c.ids).tobytes()) for u, c in zip(new, coded, strict=True))
@@ -118,7 +122,7 @@ class Encoder:
         import numpy as np
         import pyarrow as pa
 
-        from cabflow.llm.common import LOWER
+        from cabflow.llm.common import LOWER, ragged
 
         text = b"".join(parts)
         data = np.frombuffer(text.translate(LOWER) if self.folds_case else text, np.uint8)
@@ -137,9 +141,9 @@ class Encoder:
         units = pa.Array.from_buffers(pa.binary(), len(starts) - 1,
                                       [None, pa.py_buffer(starts.astype(np.int32)), pa.py_buffer(data)]).dictionary_encode()
         coded = self._ids_of(units.dictionary.to_pylist())
-        sizes = np.array([len(c) // 4 for c in coded])
+        sizes = np.array([len(c) // 4 for c in coded], np.int64)
         at = units.indices.to_numpy()
-        ids = np.frombuffer(b"".join(map(coded.__getitem__, at.tolist())), np.uint32)
+        ids = np.frombuffer(b"".join(coded), np.uint32)[ragged((np.cumsum(sizes) - sizes)[at], sizes[at])]
         ends = np.concatenate([[0], np.cumsum(sizes[at])])[bounds]
         return [ids[a:b] for a, b in zip(ends, ends[1:], strict=False)]
 
