@@ -238,6 +238,13 @@ def monthly_zone_revenue(spark: SparkSession, data_dir: str, fail_on_error: bool
     return mart
 
 
+def daily_trip_counts_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips of the trip fact per pickup day and service, for a dashboard of volumes."""
+    configure(spark)
+    day = F.to_date("pickup_datetime").alias("pickup_date")
+    return fact_trips(spark, data_dir).groupBy(day, "service_type").agg(F.count(F.lit(1)).alias("trips"))
+
+
 # ---------------------------------------------------------------- checks and counts
 
 def staging_checks(model: str, staged: DataFrame, zones: DataFrame, dropoff_severity: str) -> DataFrame:

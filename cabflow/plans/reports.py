@@ -12,7 +12,7 @@ import datetime as dt
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,7 +20,7 @@ from cabflow import storage
 from cabflow.functions.trips import base_id, to_staged_decimal
 from cabflow.operators.cleaning import drop_zero_passengers as drop_zero_passenger_rows
 from cabflow.operators.union import union_common_columns
-from cabflow.operators.zones import join_zone_lookup
+from cabflow.operators.zones import join_pickup_dropoff_zones, join_zone_lookup
 from cabflow.session import configure
 from cabflow.sinks.files import write_parquet
 from cabflow.sources import tables
@@ -322,3 +322,34 @@ def profile_trip_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
     yellow = tables.yellow_trips(spark, data_dir)
     return profile_columns(yellow, ~F.col("passenger_count").eqNullSafe(0))
+
+
+# ---------------------------------------------------------------- travel times
+
+def build_zone_pair_travel_times(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips, median and 90th percentile of the duration per pair of known zones.
+
+    Trips are counted per pair and duration before any pair is brought
+    together, so the busiest pair costs no more rows than it has distinct
+    durations. The ranks are whole numbers: both percentiles are exact.
+    """
+    duration = F.unix_micros("dropoff_datetime") - F.unix_micros("pickup_datetime")
+    pair = ["PULocationID", "DOLocationID"]
+    counted = trips.select(*pair, duration.alias("duration")).filter("duration > 0").groupBy(*pair, "duration").agg(
+        F.count(F.lit(1)).alias("n"))
+    of_pair = Window.partitionBy(*pair)
+    up_to = of_pair.orderBy("duration").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counted.select(*pair, "duration", F.sum("n").over(up_to).alias("rank"), F.sum("n").over(of_pair).alias("trips"))
+    times = ranked.groupBy(*pair).agg(
+        F.max("trips").alias("trips"),
+        (F.min(F.when(2 * F.col("rank") >= F.col("trips"), F.col("duration"))) / 1e6).alias("median_seconds"),
+        (F.min(F.when(10 * F.col("rank") >= 9 * F.col("trips"), F.col("duration"))) / 1e6).alias("p90_seconds"),
+    )
+    named = join_pickup_dropoff_zones(times, zones, *pair, zone_id="LocationID", borough="Borough", zone="Zone")
+    return named.select(*[F.col(c).cast("int").alias(c) for c in pair], "pickup_zone", "dropoff_zone",
+                        "trips", "median_seconds", "p90_seconds")
+
+
+def zone_pair_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical and slow travel times between every two zones, over all green and yellow trips."""
+    return build_zone_pair_travel_times(trips_union_common(spark, data_dir), tables.taxi_zones(spark, data_dir))
