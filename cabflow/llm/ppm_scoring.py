@@ -9,10 +9,12 @@ left evenly. The byte 0xFF, which UTF-8 never has, ends every text and fills
 the context before its start. Each text's score is the log10 probability of
 all its bytes and its end.
 
-The trie is trained beforehand and then fixed, so texts can be scored in any
-order. Its size is bounded by ``MAX_EDGES``: rarer continuations of longer
-contexts are left to shorter ones. A score by word frequencies with additive
-smoothing is given beside it as a base line.
+The model is trained beforehand and then fixed, so texts can be scored in any
+order. It keeps every context and is never in one place: contexts that end
+alike form a shard, which has all that their bytes' probabilities depend on.
+Texts are held in blocks, and each block looks up its distinct byte sequences
+by a join. A score by word frequencies with additive smoothing is given beside
+it as a base line.
 """
 
 from __future__ import annotations
@@ -28,8 +30,12 @@ from cabflow.llm import common
 
 ORDER = 5
 END = b"\xff"
-#: Continuations of contexts of two bytes and more that the trie keeps, the most frequent first.
-MAX_EDGES = 1 << 20
+#: Contexts of fewer bytes are few in any corpus, so all shards have them; longer ones are dealt by their last bytes.
+SHARED_LEVELS = 3
+#: Byte sequences of a shard, on average.
+SHARD_GRAMS = 1 << 16
+#: Bytes of text that look up their byte sequences together.
+BLOCK_BYTES = 32 << 20
 #: Frequent words whose counts every task has at hand; all others are joined.
 HEAD_WORDS = 200_000
 HEAD_WORD_BYTES = 64
@@ -111,12 +117,15 @@ class Lookup:
 class ContextTrie:
     """Counts of bytes after each context, by length of the context."""
 
-    def __init__(self, levels: list[tuple]) -> None:
-        """``levels[j]``: contexts of ``j`` bytes with the byte after them, as numbers, and their counts."""
+    def __init__(self, levels: list[tuple], shorter: ContextTrie | None = None) -> None:
+        """``levels``: contexts of each length with the byte after them, as numbers, and their counts.
+
+        They begin with the empty context, or follow on those of ``shorter``.
+        """
         import numpy as np
 
-        self.edges, self.nodes = [], []
-        for level, (keys, counts) in enumerate(levels):
+        self.edges, self.nodes = (list(shorter.edges), list(shorter.nodes)) if shorter else ([], [])
+        for level, (keys, counts) in enumerate(levels, len(self.edges)):
             edge = Lookup(keys)
             keys, counts = keys[edge.order], counts[edge.order].astype(np.float64)
             contexts, own = np.unique(keys >> np.uint64(8), return_inverse=True)
@@ -161,72 +170,133 @@ class ContextTrie:
         result[left] -= np.log10(256 - out)
         return result
 
-    def score(self, texts: list[bytes]):
-        """log10 of the probability of each text."""
-        import numpy as np
 
-        scores = np.zeros(len(texts))
-        for group in pieces(texts, len(self.edges) - 1):
-            packed, starts, ends = grams(group, len(self.edges) - 1)
-            sums = np.concatenate([[0], np.cumsum(self.log10(packed))])
-            np.add.at(scores, [i for i, _ in group], sums[ends] - sums[starts])
-        return scores
+def levels(packed, counts, lengths) -> list[tuple]:
+    """The counted bytes after contexts of each of these lengths."""
+    import numpy as np
+
+    found = []
+    for length in lengths:
+        keys, own = np.unique(packed & _mask(length + 1), return_inverse=True)
+        found.append((keys, np.bincount(own, counts, len(keys))))
+    return found
+
+
+def in_blocks(rows: DataFrame, n_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """``rows``, which begin with a unique number, and the ``block`` of each: the number of its first row."""
+    import pyarrow as pa
+
+    def run(batches):
+        block, size = None, 0
+        for batch in common.small_batches(batches):
+            if batch.num_rows and (block is None or size >= n_bytes):
+                block, size = batch.column(0)[0].as_py(), 0
+            size += batch.nbytes
+            yield batch.append_column("block", pa.array([block] * batch.num_rows, pa.int64()))
+
+    return rows.mapInArrow(run, common.extended(rows.schema, "block long"))
 
 
 def count_contexts(texts: DataFrame, order: int = ORDER) -> DataFrame:
-    """``level`` (length of the context), ``gram`` and ``n`` over all texts of the only column."""
+    """``block``, ``gram`` (a byte after its longest context) and ``n``, how often ``learned`` texts have it.
+
+    A block can have a gram in more than one row.
+    """
     import pyarrow as pa
 
     def run(batches):
         import numpy as np
 
-        keys, counts, held = [], [], 0
+        keys, counts, held, block = [], [], 0, None
 
         def merged():
             found, own = np.unique(np.concatenate(keys), return_inverse=True)
-            return found, np.bincount(own, np.concatenate(counts)).astype(np.int64)
+            return found, np.bincount(own, np.concatenate(counts), len(found)).astype(np.int64)
 
         def out(found, n):
-            return pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(n)], ["gram", "n"])
+            return pa.RecordBatch.from_arrays([pa.array(np.full(len(found), block)), pa.array(found.astype(np.int64)), pa.array(n)],
+                                              ["block", "gram", "n"])
 
         for batch in common.small_batches(batches):
-            for group in pieces(common.text_bytes(batch.column(0)), order):
-                packed, _, ends = grams(group, order)
-                scored = np.ones(len(packed), bool)
-                scored[common.ragged(ends[:-1], np.full(len(ends) - 1, order))] = False
-                found, n = np.unique(packed[scored], return_counts=True)
-                keys.append(found)
-                counts.append(n)
-                held += len(found)
-                if held > 8 * MAX_HELD:
-                    found, n = merged()
-                    keys, counts, held = [found], [n], len(found)
-                    if held > 4 * MAX_HELD:
-                        yield out(found, n)
-                        keys, counts, held = [], [], 0
+            blocks, learned = batch.column(0).to_numpy(), batch.column(1).to_numpy(zero_copy_only=False)
+            data = common.text_bytes(batch.column(2))
+            for now in dict.fromkeys(blocks.tolist()):
+                if now != block and keys:
+                    yield out(*merged())
+                    keys, counts, held = [], [], 0
+                block = now
+                for known in (True, False):
+                    for group in pieces([data[i] for i in np.flatnonzero((blocks == now) & (learned == known))], order):
+                        packed, _, ends = grams(group, order)
+                        scored = np.ones(len(packed), bool)
+                        scored[common.ragged(ends[:-1], np.full(len(ends) - 1, order))] = False
+                        found, n = np.unique(packed[scored], return_counts=True)
+                        keys.append(found)
+                        counts.append(n * known)
+                        held += len(found)
+                        if held > 8 * MAX_HELD:
+                            found, n = merged()
+                            keys, counts, held = [found], [n], len(found)
+                            if held > 4 * MAX_HELD:
+                                yield out(found, n)
+                                keys, counts, held = [], [], 0
         if keys:
             yield out(*merged())
 
-    longest = texts.mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    levels = F.explode(F.array(*[F.struct(F.lit(j).alias("level"), F.col("gram").bitwiseAND(F.lit((1 << 8 * (j + 1)) - 1)).alias("gram"))
-                                 for j in range(order + 1)])).alias("edge")
-    return longest.select(levels, "n").groupBy("edge.level", "edge.gram").agg(F.sum("n").alias("n"))
+    return texts.select("block", "learned", "text").mapInArrow(run, "block long, gram long, n long")
 
 
-def train(texts: DataFrame, order: int = ORDER, max_edges: int = MAX_EDGES) -> ContextTrie:
-    """The trie of all texts in the only column of ``texts``."""
-    import numpy as np
+def gram_scores(counted: DataFrame, order: int = ORDER, shard_grams: int = SHARD_GRAMS) -> DataFrame:
+    """``gram`` and ``log``, the log10 probability of its last byte after the others.
+
+    ``counted`` has each gram once and its count ``n``, which is 0 for those to be predicted only.
+    """
+    import pyarrow as pa
+
+    n_shared = min(SHARED_LEVELS, order + 1)
+    short = (counted.where("n > 0").groupBy(F.col("gram").bitwiseAND(F.lit((1 << 8 * n_shared) - 1)).alias("gram"))
+             .agg(F.sum("n").alias("n")).toArrow())
+    shared = counted.sparkSession.sparkContext.broadcast(
+        ContextTrie(levels(short["gram"].to_numpy().astype("uint64"), short["n"].to_numpy(), range(n_shared))))
+    ending = F.shiftright("gram", 8).bitwiseAND(F.lit((1 << 8 * SHARED_LEVELS) - 1))
+    shard = F.pmod(F.xxhash64(ending), F.lit(counted.count() // shard_grams + 1))
+
+    def run(table):
+        packed, n = table["gram"].to_numpy().astype("uint64"), table["n"].to_numpy()
+        trie = ContextTrie(levels(packed[n > 0], n[n > 0], range(n_shared, order + 1)), shared.value)
+        return pa.table({"gram": table["gram"], "log": trie.log10(packed)})
+
+    return counted.select(shard.alias("shard"), "gram", "n").groupBy("shard").applyInArrow(run, "gram long, log double")
+
+
+def byte_scores(texts: DataFrame, order: int = ORDER, shard_grams: int = SHARD_GRAMS) -> DataFrame:
+    """``row`` and ``score``, the log10 probability of its text, under the model of all ``learned`` texts.
+
+    ``texts`` has ``row``, ``text``, ``learned`` and ``block``, and is read more than once.
+    """
+    import pyarrow as pa
+
+    seen = common.stored(count_contexts(texts, order), "contexts")
+    counted = common.stored(seen.groupBy("gram").agg(F.sum("n").alias("n")), "counts")
+    known = seen.join(common.stored(gram_scores(counted, order, shard_grams), "grams"), "gram").select("block", "gram", "log")
+
+    def run(own, known):
+        import numpy as np
+
+        place = Lookup(known["gram"].to_numpy().astype(np.uint64))
+        logs, found = known["log"].to_numpy()[place.order], []
+        for batch in common.small_batches(own.select(["text"]).to_batches(), 1 << 20):
+            scores = np.zeros(batch.num_rows)
+            for group in pieces(common.text_bytes(batch.column(0)), order):
+                packed, starts, ends = grams(group, order)
+                at = place.find(packed)  # -1 only where two pieces meet
+                sums = np.concatenate([[0], np.cumsum(np.where(at < 0, 0, logs[at]))])
+                np.add.at(scores, [i for i, _ in group], sums[ends] - sums[starts])
+            found.append(scores)
+        return pa.table({"row": own["row"], "score": np.concatenate(found)})
 
-    counted = common.stored(count_contexts(texts, order), "contexts")
-    by_size = dict(counted.where("level > 1").groupBy(F.floor(F.log2("n")).alias("size")).count().collect())
-    least = max(by_size, default=0) + 1
-    room = max_edges
-    while least > 0 and room >= by_size.get(least - 1, 0):
-        least -= 1
-        room -= by_size.get(least, 0)
-    kept = counted.where((F.col("level") < 2) | (F.col("n") >= 1 << least)).toArrow()
-    level, gram, n = (kept[c].to_numpy() for c in ("level", "gram", "n"))
-    return ContextTrie([(gram[level == j].astype(np.uint64), n[level == j]) for j in range(order + 1)])
+    return (texts.select("block", "row", "text").groupBy("block").cogroup(known.groupBy("block"))
+            .applyInArrow(run, "row long, score double"))
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -268,9 +338,10 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     import pyarrow as pa
 
     spark = docs.sparkSession
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    learned = rows.where(~is_held_out(F.col("id"))).select("text")
-    trie = spark.sparkContext.broadcast(train(learned, order))
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    rows = common.stored(in_blocks(rows.withColumn("learned", ~is_held_out(F.col("id")))), "texts", compression="zstd")
+    learned = rows.where("learned").select("text")
+    by_bytes = common.stored(byte_scores(rows, order), "scores")
     words = common.stored(count_words(learned), "words")
     n_texts = learned.count()
     distinct, total = words.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
@@ -281,9 +352,9 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     head = spark.sparkContext.broadcast(dict(zip(frequent["word"].to_pylist(), frequent["share"].to_pylist(), strict=True)))
     end_share = log10((n_texts + SMOOTHING) / (total + SMOOTHING * (distinct + 1)))
 
-    numbered = rows.select(F.monotonically_increasing_id().alias("row"), "id", "text")
+    numbered = rows.select("row", "id", "text")
     schema = T.StructType([numbered.schema["row"], rows.schema["id"], *T.StructType.fromDDL(
-        "word binary, times long, n_tokens long, n_known long, base_score double, score double")])
+        "word binary, times long, n_tokens long, n_known long, base_score double")])
 
     def run(batches):
         for batch in common.small_batches(batches):
@@ -308,15 +379,15 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array([b" %d" % n for n in numbers], pa.binary()),  # no word has a space
                  pa.array([0] * len(numbers), pa.int64()), pa.array(sums[0], pa.int64()), pa.array(sums[1], pa.int64()),
-                 pa.array(sums[2], pa.float64()), pa.array(trie.value.score(texts))], schema.names)
+                 pa.array(sums[2], pa.float64())], schema.names)
             if rare[0]:
                 rest = len(rare[0])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(rare[0], pa.int64()), pa.nulls(rest, batch.schema.field(1).type), pa.array(rare[1], pa.binary()),
                      pa.array(rare[2], pa.int64()), pa.nulls(rest, pa.int64()), pa.nulls(rest, pa.int64()),
-                     pa.nulls(rest, pa.float64()), pa.nulls(rest, pa.float64())], schema.names)
+                     pa.nulls(rest, pa.float64())], schema.names)
 
-    scored = numbered.mapInArrow(run, schema).join(words, "word", "left")
+    scored = numbered.mapInArrow(run, schema).join(words, "word", "left").unionByName(by_bytes, allowMissingColumns=True)
     return (scored.groupBy("row").agg(
         F.max("id").alias(id_col), F.sum("n_tokens").alias("n_tokens"),
         (F.sum("n_known") + F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0))).alias("n_known"),
