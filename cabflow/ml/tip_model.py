@@ -105,8 +105,11 @@ def split_rows(features: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
     u = unit_hash(FEATURE_TABLE_COLUMNS, seed)
     if not frac:
         return labelled.withColumn("split", F.lit("train"))
-    cut = labelled.agg(F.percentile_approx(u, frac, 100_000)).first()[0]  # of the hashes, so that the share is met
-    return labelled.withColumn("split", F.when(u <= cut, F.lit("eval")).otherwise(F.lit("train")))
+    if n <= 50_000:  # few enough for chance to matter and for the percentile to be exact
+        held_out = u <= labelled.agg(F.percentile_approx(u, frac, 100_000)).first()[0]
+    else:
+        held_out = u < frac
+    return labelled.withColumn("split", F.when(held_out, F.lit("eval")).otherwise(F.lit("train")))
 
 
 def ml_data_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,6 +67,12 @@ def test_split_sizes_and_stability(spark, sf001):
     assert M.eval_fraction(499) == 0.0 and M.eval_fraction(50_000) == 0.2 and M.eval_fraction(100_000) == 0.1
 
 
+def test_a_tiny_share_of_many_rows_is_held_out_whole(spark, monkeypatch):
+    monkeypatch.setattr(M, "eval_fraction", lambda n: 1e-5)  # that of a billion rows
+    rows = spark.range(10_000_000).select(*[F.col("id").alias(c) for c in M.FEATURE_TABLE_COLUMNS])
+    assert 70 <= M.split_rows(rows).filter("split = 'eval'").count() <= 130
+
+
 def test_predictions_evaluation_and_export_agree(spark, sf001):
     M.ml_train_linear(spark, sf001)
     pred = M.ml_predict(spark, sf001)
