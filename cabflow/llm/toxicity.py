@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from cabflow.llm import common
 from cabflow.llm.gated_reader import WINDOW, GatedReader, train
 
-#: Labelled documents of each class that the classifier learns from, and the longest of them in bytes.
+#: Labelled documents of each class that the classifier learns from, and how many bytes of each.
 TRAINING_DOCUMENTS = 1500
 TRAINING_BYTES = 20_000
 THRESHOLD = 0.5
@@ -25,18 +25,23 @@ def is_held_out(id_col: Column, one_in: int = 5) -> Column:
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> GatedReader:
     """Train on a bounded sample, chosen by hashes of the ids, of labelled documents that are not held out.
 
-    Without documents of both classes all texts score alike.
+    Texts of at most ``TRAINING_BYTES`` come first; where a class has too few,
+    the beginnings of longer ones fill up the sample. Without documents of
+    both classes all texts score alike.
     """
     import numpy as np
 
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.col("text").isNotNull())
+    lengths = texts.groupBy("id").agg((F.max(F.octet_length("text")) > TRAINING_BYTES).alias("long"))
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where(~is_held_out(F.col("id")))
+    known = common.stored(known.join(lengths, "id"), "labelled")
     chosen = None
     for value in (0, 1):
-        own = known.where(F.col("label") == value).orderBy(F.xxhash64("id"), "id").limit(TRAINING_DOCUMENTS)
+        own = known.where(F.col("label") == value).orderBy("long", F.xxhash64("id"), "id").limit(TRAINING_DOCUMENTS)
         chosen = own if chosen is None else chosen.union(own)
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.octet_length("text") <= TRAINING_BYTES)
-    rows = sorted(texts.join(F.broadcast(chosen), "id").select("id", "text", "label").limit(4 * TRAINING_DOCUMENTS).collect())
-    return train([r["text"].encode("utf-8") for r in rows], np.array([r["label"] for r in rows], np.int64))
+    start = F.substring(F.col("text").cast("binary"), 1, TRAINING_BYTES).alias("text")
+    rows = sorted(texts.join(F.broadcast(chosen), "id").select("id", start, "label").limit(4 * TRAINING_DOCUMENTS).collect())
+    return train([bytes(r["text"]) for r in rows], np.array([r["label"] for r in rows], np.int64))
 
 
 def add_scores(docs: DataFrame, reader: GatedReader, text_col: str = "text", score_col: str = "score") -> DataFrame:

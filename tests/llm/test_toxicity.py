@@ -66,6 +66,17 @@ def test_unseen_documents_are_judged_right(spark):
     assert kept.schema == docs.schema and 220 <= kept.count() <= 260
 
 
+@pytest.mark.parametrize("n_short", [60, 0])
+def test_long_texts_do_not_shrink_the_sample(spark, monkeypatch, n_short):
+    monkeypatch.setattr(toxicity, "TRAINING_DOCUMENTS", 10)
+    monkeypatch.setattr(toxicity, "TRAINING_BYTES", 100)
+    monkeypatch.setattr(toxicity, "train", lambda texts, labels: (texts, labels.tolist()))
+    docs = documents(spark, ["short" if i < n_short else "long " * 50 for i in range(300)])
+    texts, labels = toxicity.fit(docs, spark.createDataFrame([(i, i % 2) for i in range(300)], "doc_id long, toxic int"))
+    assert sorted(labels) == [0] * 10 + [1] * 10
+    assert set(texts) == {b"short" if n_short else b"long " * 20}
+
+
 def test_long_texts_and_odd_rows(spark, monkeypatch):
     monkeypatch.setattr(toxicity.common.byte_blocks, "__defaults__", (200,))
     docs = documents(spark, [*ODD_TEXTS, prose(3000, 1)])
