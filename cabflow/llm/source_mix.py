@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from cabflow import storage
 from cabflow.llm import common
-from cabflow.operators.ordered import prefix_aggregate
 
 WORD = r"[^\x20\x09-\x0D]++"
 #: Weights of the sources in the order of their names, over and over.
@@ -35,16 +34,6 @@ SHARD_WORDS = 1 << 22
 SEED = 11
 
 
-def _ordered(rows: DataFrame, *order: str) -> DataFrame:
-    """The rows, stored, with ``part``: the number of the range of the order that each lies in."""
-    return common.stored(rows.repartitionByRange(*order).withColumn("part", F.spark_partition_id()), "ordered")
-
-
-def _before(rows: DataFrame, keys: list[str], order: list[str], value: str | Column, out: str) -> DataFrame:
-    """Adds the sum of ``value`` over earlier rows of the same keys; ``rows`` come from :func:`_ordered`."""
-    return prefix_aggregate(rows, keys, "part", order, value, "sum", out)
-
-
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE,
                    max_repeats: int = MAX_REPEATS) -> DataFrame:
     """``source``, its number ``place`` by name (null last), ``source_size`` and ``target``, given ``source`` and ``size``.
@@ -52,20 +41,20 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
     A source stops at its bound if its bound by weight is below a level. With
     sources in the order of that ratio, each gives the level that would hold
     if all before it stop and it does not; the largest consistent one holds.
+    The windows over all sources see one row of a few numbers for each.
     """
-    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size")).withColumn("no_name", F.col("source").isNull())
-    sources = _before(_ordered(sources, "no_name", "source"), [], ["no_name", "source"], F.lit(1), "place")
-    weight = F.get(F.array(*[F.lit(w) for w in weights]), (F.col("place") % len(weights)).cast("int"))
-    sources = sources.select("source", F.col("place").cast("long").alias("place"), "source_size", weight.alias("weight"))
-    sources = sources.withColumn("bound", F.lit(max_repeats) * F.col("source_size"))
-    order = ["ratio", "place"]
-    ranked = _ordered(sources.withColumn("ratio", F.col("bound") / F.col("weight")), *order)
-    total, all_weights = ranked.agg(F.sum("source_size"), F.sum("weight")).first()
-    ranked = _before(_before(ranked, [], order, "bound", "stopped"), [], order, "weight", "gone")
-    level = (F.lit(share * (total or 0)) - F.col("stopped")) / (F.lit(all_weights or 0) - F.col("gone"))
-    found = ranked.select("ratio", level.alias("level")).where("level <= ratio").agg(F.max("level")).first()[0]
-    by_weight = F.col("weight") * F.lit(float("inf") if found is None else found)
-    return sources.select("source", "place", "source_size", F.least(by_weight, F.col("bound").cast("double")).alias("target"))
+    everything = Window.partitionBy(F.lit(0))
+    by_name = everything.orderBy(F.col("source").isNull(), "source")
+    sources = (sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+               .withColumn("place", F.row_number().over(by_name) - 1)
+               .withColumn("weight", F.get(F.array(*[F.lit(w) for w in weights]), F.col("place") % len(weights)))
+               .withColumn("bound", F.lit(max_repeats) * F.col("source_size"))
+               .withColumn("ratio", F.col("bound") / F.col("weight")))
+    others = everything.orderBy("ratio", "place").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    rest = F.lit(share) * F.sum("source_size").over(everything) - F.sum("bound").over(everything) + F.sum("bound").over(others)
+    sources = sources.withColumn("level", rest / F.sum("weight").over(others))
+    level = F.coalesce(F.max(F.when(F.col("level") <= F.col("ratio"), F.col("level"))).over(everything), F.lit(float("inf")))
+    return sources.select("source", "place", "source_size", F.least(F.col("weight") * level, F.col("bound").cast("double")).alias("target"))
 
 
 def apportion(parties: DataFrame, group: str, party: str, weight: str, seats: str) -> DataFrame:
@@ -73,29 +62,23 @@ def apportion(parties: DataFrame, group: str, party: str, weight: str, seats: st
 
     The quotients of a weight are weight / 1, weight / 3, weight / 5, and so
     on. Rounding moves the divisor that fits by at most half a seat for each
-    party, so only quotients in a narrow band are uncertain: fewer than four
+    party, so only quotients in a narrow band are uncertain: fewer than five
     a party on average are ranked, however many seats there are. Equal
     quotients go to the smaller party. ``seats`` is the same in all rows of
     a group; a party of weight zero gets none.
     """
-    groups = parties.where(F.col(weight) > 0).groupBy(F.col(group).alias("_group")).agg(
-        F.sum(weight).alias("_all"), F.count(F.lit(1)).alias("_parties"))
-    shares = (parties.join(storage.broadcast_if_small(groups), F.col(group) == F.col("_group"))
-              .where(F.col(weight) > 0).withColumn("_share", F.col(weight) / F.col("_all")))
-    sure = F.ceil(F.col("_share") * (F.col(seats) - F.col("_parties") / 2) - 0.5) - 1
-    most = F.floor(F.col("_share") * (F.col(seats) + F.col("_parties") / 2) + 0.5) + 1
-    shares = common.stored(shares.select(group, party, seats, "_share", F.greatest(sure, F.lit(0)).alias("_sure"), most.alias("_most")), "shares")
-    open_seats = shares.groupBy(F.col(group).alias("_group")).agg((F.first(seats) - F.sum("_sure")).alias("_open"))
+    whole = Window.partitionBy(group)
+    share = F.coalesce(F.try_divide(F.col(weight), F.sum(weight).over(whole)), F.lit(0.0))
+    slack = F.count_if(F.col(weight) > 0).over(whole) / 2
+    shares = parties.withColumns({"_share": share, "_slack": slack})
+    sure = F.greatest(F.ceil(F.col("_share") * (F.col(seats) - F.col("_slack")) - 0.5) - 1, F.lit(0))
+    most = F.floor(F.col("_share") * (F.col(seats) + F.col("_slack")) + 0.5) + 1
+    shares = shares.withColumns({"_sure": sure, "_most": most}).withColumn("_open", F.col(seats) - F.sum("_sure").over(whole))
     bids = (shares.withColumn("_seat", F.explode(F.sequence(F.col("_sure") + 1, F.greatest("_most", F.col("_sure") + 1))))
-            .select(group, party, (-F.col("_share") / (2 * F.col("_seat") - 1)).alias("_bid")))
-    order = ["_bid", party]
-    ranked = _before(_ordered(bids, group, *order), [group], order, F.lit(1), "_place")
-    won = (ranked.join(storage.broadcast_if_small(open_seats), F.col(group) == F.col("_group")).where("_place < _open")
-           .groupBy(F.col(group).alias("_group"), F.col(party).alias("_party")).agg(F.count(F.lit(1)).alias("_won")))
-    sure = shares.select(F.col(group).alias("_g"), F.col(party).alias("_p"), "_sure")
-    return (parties.join(sure, (F.col(group) == F.col("_g")) & (F.col(party) == F.col("_p")), "left")
-            .join(won, (F.col(group) == F.col("_group")) & (F.col(party) == F.col("_party")), "left")
-            .select(*parties.columns, (F.coalesce("_sure", F.lit(0)) + F.coalesce("_won", F.lit(0))).alias("quota")))
+            .withColumn("_bid", F.col("_share") / (2 * F.col("_seat") - 1)))
+    won = (F.row_number().over(whole.orderBy(F.desc("_bid"), party)) <= F.col("_open")) & (F.col("_share") > 0)
+    return (bids.withColumn("_won", won).groupBy(*parties.columns, "_sure").agg(F.count_if("_won").alias("_more"))
+            .select(*parties.columns, (F.col("_sure") + F.col("_more")).alias("quota")))
 
 
 def _overlap(first: Column, last: Column, block_words: int) -> Column:
@@ -126,11 +109,12 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     placed = (sizes.join(storage.broadcast_if_small(sources), F.col("source").eqNullSafe(F.col("of")))
               .withColumn("shard", F.pmod("draw", "shards")))
     shards = placed.groupBy("place", "shard").agg(F.sum("size").alias("words"), F.first("seats").alias("seats"))
-    shards = apportion(common.stored(shards, "shards"), "place", "shard", "words", "seats")
+    shards = apportion(shards, "place", "shard", "words", "seats")
     blocks = F.ceil(F.col("words") / block_words)
     shards = shards.select(F.col("place").alias("p"), F.col("shard").alias("s"), blocks.alias("blocks"),
                            F.least("quota", max_repeats * blocks).alias("quota"),
                            F.pmod(F.xxhash64(F.lit(seed), "place", "shard"), F.greatest(blocks, F.lit(1))).alias("start"))
+    shards = common.stored(shards, "shards")
     line = Window.partitionBy("place", "shard").orderBy("draw", "id", "size").rowsBetween(Window.unboundedPreceding, -1)
     placed = (placed.withColumn("before", F.coalesce(F.sum("size").over(line), F.lit(0)))
               .join(storage.broadcast_if_small(shards), (F.col("place") == F.col("p")) & (F.col("shard") == F.col("s"))))
