@@ -30,7 +30,7 @@ SHARE = 1.5
 #: A source, and each of its documents, is taken this many times at most.
 MAX_REPEATS = 2
 BLOCK_WORDS = 16
-SHARD_WORDS = 1 << 22
+SHARD_WORDS = 1 << 19
 SEED = 11
 
 

@@ -48,7 +48,7 @@ def plain_targets(sizes: dict, weights=(5, 2, 1), share=1.5, repeats=2) -> dict:
     return stopped
 
 
-@pytest.mark.parametrize("shard_words", [1 << 22, 700])
+@pytest.mark.parametrize("shard_words", [1 << 19, 700])
 def test_taken_words_meet_the_targets(spark, shard_words):
     rng = random.Random(2)
     names = ["b", "a", "Z", "é", None, "", "big"]
