@@ -27,8 +27,10 @@ def prepare(spark: SparkSession) -> SparkSession:
 
     Jobs here run in steps over stored tables. The shuffle files of a
     finished step are not read again, so Spark may delete them at its end.
+    Small Arrow batches bound what a task holds of the texts it hands to Python.
     """
     configure(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
     spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
     return spark
 

@@ -15,15 +15,21 @@ BUCKET_BITS = 15
 SIZE = 8
 HIDDEN = 8
 CHAR_RUNS = (3, 4, 5)
-WINDOW = 24
-STRIDE = 16
+WINDOW = 8
+#: Training looks at the windows from every fourth word, scoring at all.
+TRAINING_STRIDE = 4
+#: Steps of each training round at least, so that few texts are read more often.
+TRAINING_STEPS = 25
 MARK = 32
 
 
 class WindowedTexts:
-    """Words of texts as numbers, the texts' overlapping windows, and the hashed inputs of each distinct word."""
+    """Words of texts as numbers, the texts' overlapping windows, and the hashed inputs of each distinct word.
 
-    def __init__(self, texts: list[bytes]) -> None:
+    A window starts at every ``stride``-th word from which a whole one fits; a shorter text is one window.
+    """
+
+    def __init__(self, texts: list[bytes], stride: int = 1) -> None:
         import numpy as np
         import pyarrow as pa
 
@@ -39,10 +45,10 @@ class WindowedTexts:
         self.words = coded.indices.to_numpy()
         self._hash(coded.dictionary)
         counts = np.diff(self.first_word)
-        per_text = np.maximum(1, -(-(counts - WINDOW) // STRIDE) + 1)
+        per_text = np.maximum(1, -(-(counts - WINDOW) // stride) + 1)
         self.text_of = np.repeat(np.arange(len(texts)), per_text)
         self.first_window = np.concatenate([[0], np.cumsum(per_text)])
-        begin = self.first_word[self.text_of] + (np.arange(len(self.text_of)) - self.first_window[self.text_of]) * STRIDE
+        begin = self.first_word[self.text_of] + (np.arange(len(self.text_of)) - self.first_window[self.text_of]) * stride
         places = begin[:, None] + np.arange(WINDOW)
         there = places < self.first_word[self.text_of + 1][:, None]
         self.windows = np.where(there, np.append(self.words, 0)[np.minimum(places, len(self.words))], self.n_words)
@@ -248,7 +254,7 @@ def train(texts: list[bytes], labels, rounds: int = 4, epochs: int = 3, batch: i
     import numpy as np
 
     labels = np.asarray(labels)
-    reader, found, rng = GatedReader(seed), WindowedTexts(texts), np.random.default_rng(seed)
+    reader, found, rng = GatedReader(seed), WindowedTexts(texts, TRAINING_STRIDE), np.random.default_rng(seed)
     if not found.n_words or len(np.unique(labels)) < 2:
         reader.weights["out"][:] = 0
         reader.weights["out_bias"][:] = np.log((labels.sum() + 0.5) / ((1 - labels).sum() + 1))
@@ -262,7 +268,7 @@ def train(texts: list[bytes], labels, rounds: int = 4, epochs: int = 3, batch: i
         clean = np.flatnonzero(labels == 0)
         other = found.first_window[clean] + (rng.random(len(clean)) * np.diff(found.first_window)[clean]).astype(np.int64)
         windows, targets = np.concatenate([top, other]), np.concatenate([labels, np.zeros(len(clean))])
-        for _ in range(epochs):
+        for _ in range(max(epochs, TRAINING_STEPS * batch // len(windows))):
             for part in np.array_split(rng.permutation(len(windows)), -(-len(windows) // batch)):
                 reader.learn(found, windows[part], targets[part], rate)
         suspicion = reader.window_logits(found)

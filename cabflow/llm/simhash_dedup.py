@@ -182,10 +182,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents whose id names their component: one of each group. Rows with a null id stay."""
-    found = near_duplicates(docs, id_col, text_col)
-    copies = found.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_copy")).distinct()
-    return docs.join(copies, F.col(id_col) == F.col("_copy"), "left_anti")
+    """Exactly one document of each group of near-duplicates: that of the smallest id, or one without an id if none has any.
+
+    Rows are numbered as they are stored, so repeated rows and rows without
+    an id are told apart.
+    """
+    names = docs.columns
+    own_id, text = f"c{names.index(id_col)}", f"c{names.index(text_col)}"
+    numbered = docs.toDF(*[f"c{i}" for i in range(len(names))]).withColumn("row", F.monotonically_increasing_id())
+    rows = common.stored(numbered, "numbered")
+    groups = near_duplicates(rows, "row", text).join(rows.select(F.col("row").alias("_row"), own_id), F.col("row") == F.col("_row"))
+    first = F.min_by("row", F.struct(F.col(own_id).isNull(), own_id, "row"))
+    kept = groups.groupBy("component_id").agg(first.alias("_kept")).select("_kept")
+    return rows.join(kept, F.col("row") == F.col("_kept"), "left_semi").drop("row").toDF(*names)
 
 
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,14 +56,14 @@ def _pieces(text: bytes) -> Iterator[bytes]:
 
 
 class Encoder:
-    """Ids by the ``tokenizers`` library; strings of special tokens in a text are ordinary text."""
+    """Ids by the ``tokenizers`` library with its defaults: the string of a special token in a text becomes that token."""
 
     def __init__(self, definition: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[bytes, bytes] = {}
         self.classes = _byte_classes()
         self.letters = _byte_letters()
@@ -163,6 +163,11 @@ class Encoder:
             waiting.clear()
 
         for text in texts:
+            if any(s in text.lower() for s in self.special):  # units would cut these strings
+                yield from flush()
+                size = 0
+                yield np.array(self._plain(text.decode("utf-8", "replace")), np.uint32)
+                continue
             parts = list(_pieces(text))
             for i, part in enumerate(parts):
                 waiting.append((part, i + 1 == len(parts)))

@@ -14,7 +14,7 @@ TRAINING_DOCUMENTS = 1500
 TRAINING_BYTES = 20_000
 THRESHOLD = 0.5
 #: Bytes of text that a task scores at once.
-SCORED_BYTES = 1 << 20
+SCORED_BYTES = 1 << 18
 
 
 def is_held_out(id_col: Column, one_in: int = 5) -> Column:
@@ -26,7 +26,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     """Train on a bounded sample, chosen by hashes of the ids, of labelled documents that are not held out.
 
     Texts of at most ``TRAINING_BYTES`` come first; where a class has too few,
-    the beginnings of longer ones fill up the sample. Without documents of
+    stretches of longer ones, from a place drawn by the id, fill up the sample. Without documents of
     both classes all texts score alike.
     """
     import numpy as np
@@ -39,8 +39,9 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     for value in (0, 1):
         own = known.where(F.col("label") == value).orderBy("long", F.xxhash64("id"), "id").limit(TRAINING_DOCUMENTS)
         chosen = own if chosen is None else chosen.union(own)
-    start = F.substring(F.col("text").cast("binary"), 1, TRAINING_BYTES).alias("text")
-    rows = sorted(texts.join(F.broadcast(chosen), "id").select("id", start, "label").limit(4 * TRAINING_DOCUMENTS).collect())
+    place = F.pmod(F.xxhash64("id"), F.greatest(F.octet_length("text") - TRAINING_BYTES, F.lit(0)) + 1).cast("int")
+    stretch = F.substring(F.col("text").cast("binary"), place + 1, F.lit(TRAINING_BYTES)).alias("text")
+    rows = sorted(texts.join(F.broadcast(chosen), "id").select("id", stretch, "label").limit(4 * TRAINING_DOCUMENTS).collect())
     return train([bytes(r["text"]) for r in rows], np.array([r["label"] for r in rows], np.int64))
 
 

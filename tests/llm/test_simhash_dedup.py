@@ -73,6 +73,14 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == [0, 2, 4]
 
 
+def test_repeated_rows_and_rows_without_id_leave_one(spark):
+    text, other = prose(80, 1), prose(80, 2)
+    rows = [(5, text), (5, text), (None, other), (None, other), (5, prose(80, 3)), (None, text), (7, prose(80, 4))]
+    kept = simhash_dedup.drop_near_duplicates(spark.createDataFrame(rows, "row long, text string"), "row")
+    assert kept.columns == ["row", "text"]
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[0], rows[2], rows[4], rows[6]], key=str)
+
+
 @pytest.mark.parametrize("texts", [[], [None]])
 def test_tiny_tables(spark, texts):
     assert near_duplicates(documents(spark, texts)).count() == len(texts)

@@ -11,7 +11,7 @@ import pytest
 from cabflow.llm import packing, token_files, tokens
 from made_up import ODD_TEXTS, documents, prose
 
-TEXTS = [*ODD_TEXTS, prose(3000, 1), "It's  we'll, don't!\n\n ok.", "a\u00a0 b\u2003 c \u0085 d", "e\u0301 caf\u00e9, na\u00efve. 3 \u00d7 4", "<|endoftext|> end",
+TEXTS = [*ODD_TEXTS, prose(3000, 1), "It's  we'll, don't!\n\n ok.", "a\u00a0 b\u2003 c \u0085 d", "e\u0301 caf\u00e9, na\u00efve. 3 \u00d7 4", "<|endoftext|> end", "a<|startoftext|>b <|EndOfText|>  c" + " d" * 99,
          "tabs\t\tand  spaces   .", "x= \u0338 <\u0338", "\u0130 I\u0307 \u03a3\u03a3. 12,5 %", "'s 's", "A,b;C d.E", "".join(map(chr, range(32, 384))), " ".join(chr(c) + "x" + chr(c) for c in range(160, 384)),
          "Sch\u00f6ne Gr\u00fc\u00dfe. d\u00e9j\u00e0 VU \u00c9COLE  \u0301a \u0345"]
 
@@ -20,7 +20,6 @@ def plain_ids(name: str) -> list[list[int]]:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokens.tokenizer_definition(name))
-    tokenizer.encode_special_tokens = True
     return [[*tokenizer.encode(t or "", add_special_tokens=False).ids, 1] for t in TEXTS]
 
 

@@ -21,17 +21,26 @@ def insulting(n_words: int, seed: int) -> str:
     return " ".join(words)
 
 
-def test_windows_cover_all_words_and_overlap():
+@pytest.mark.parametrize("stride, n_windows", [(1, [1, 17, 18, 193]), (4, [1, 5, 6, 49])])
+def test_windows_cover_all_words_and_overlap(stride, n_windows):
     texts = [b"", prose(24, 1).encode(), prose(25, 2).encode(), prose(200, 3).encode()]
-    found = WindowedTexts(texts)
-    assert np.diff(found.first_window).tolist() == [1, 1, 2, 12]
+    found = WindowedTexts(texts, stride)
+    assert np.diff(found.first_window).tolist() == n_windows
     for i, text in enumerate(texts):
         own = found.windows[found.first_window[i]:found.first_window[i + 1]]
         assert len({w for w in own.ravel().tolist() if w != found.n_words}) == len(set(text.split()))
 
 
+def test_score_is_that_of_the_worst_of_all_windows():
+    reader, texts = GatedReader(5), [prose(n, n).encode() for n in (3, 12, 13, 70)]
+    for text, score in zip(texts, reader.scores(texts), strict=True):
+        words = text.split()
+        windows = [b" ".join(words[i:i + gated_reader.WINDOW]) for i in range(max(1, len(words) - gated_reader.WINDOW + 1))]
+        assert score == pytest.approx(max(reader.scores([w])[0] for w in windows), abs=1e-6)
+
+
 def test_gradient_matches_finite_differences():
-    texts = WindowedTexts([prose(20, s).encode() for s in range(6)])
+    texts = WindowedTexts([prose(gated_reader.WINDOW, s).encode() for s in range(6)])
     labels = np.array([0, 1, 0, 1, 1, 0])
     reader, seen = GatedReader(3), {}
     reader._step = lambda gradients, rate: seen.update(gradients)
@@ -74,7 +83,8 @@ def test_long_texts_do_not_shrink_the_sample(spark, monkeypatch, n_short):
     docs = documents(spark, ["short" if i < n_short else "long " * 50 for i in range(300)])
     texts, labels = toxicity.fit(docs, spark.createDataFrame([(i, i % 2) for i in range(300)], "doc_id long, toxic int"))
     assert sorted(labels) == [0] * 10 + [1] * 10
-    assert set(texts) == {b"short" if n_short else b"long " * 20}
+    assert all(t == b"short" if n_short else len(t) == 100 and t in b"long " * 50 for t in texts)
+    assert n_short or len(set(texts)) > 1  # not only beginnings
 
 
 def test_long_texts_and_odd_rows(spark, monkeypatch):
