@@ -120,8 +120,8 @@ class GatedReader:
         total = sum(char[r] for r in runs)
         return np.concatenate([self.weights["word"][word_rows], np.add.reduceat(total, starts) / run_count[:, None]], axis=1)
 
-    def _read(self, way: str, inputs, windows, keep: bool):
-        """States after each word; with ``keep`` also what the gradient needs."""
+    def _read(self, way: str, inputs, windows):
+        """States after each word, and what the gradient needs."""
         import numpy as np
 
         projected = inputs @ self.weights[f"{way}_in"] + self.weights[f"{way}_bias"]
@@ -133,8 +133,7 @@ class GatedReader:
             gates = _sigmoid(x[:, :2 * HIDDEN] + h[:, :2 * HIDDEN])
             update, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
             new = np.tanh(x[:, 2 * HIDDEN:] + reset * h[:, 2 * HIDDEN:])
-            if keep:
-                kept.append((t, state, update, reset, new, h[:, 2 * HIDDEN:]))
+            kept.append((t, state, update, reset, new, h[:, 2 * HIDDEN:]))
             state = states[t] = new + update * (state - new)
         return states, kept
 
@@ -146,14 +145,38 @@ class GatedReader:
         pooled = (weight[:, :, None] * states).sum(0)
         return weight, pooled, pooled @ self.weights["out"] + self.weights["out_bias"][0]
 
-    def window_logits(self, texts: WindowedTexts, rows: int = 8192):
+    def _scan(self, way: str, projected, windows):
+        """The states of :meth:`_read`, with one row for each component, which numpy runs through much faster."""
+        import numpy as np
+
+        recurrent, gates = self.weights[f"{way}_state"].T.copy(), 2 * HIDDEN
+        states = np.zeros((WINDOW + 1, HIDDEN, windows.shape[1]), projected.dtype)
+        order = range(WINDOW) if way == "forward" else range(WINDOW - 1, -1, -1)
+        before = WINDOW  # a state of zeros
+        for t in order:
+            x, h = projected.take(windows[t], axis=1), recurrent @ states[before]
+            x[:gates] += h[:gates]
+            gate = _sigmoid(x[:gates])
+            new = x[gates:]
+            new += gate[HIDDEN:] * h[gates:]
+            np.tanh(new, out=new)
+            np.subtract(states[before], new, out=states[t])
+            states[t] *= gate[:HIDDEN]
+            states[t] += new
+            before = t
+        return states[:WINDOW]
+
+    def window_logits(self, texts: WindowedTexts, rows: int = 4096):
         import numpy as np
 
         inputs, logits = self.inputs(texts), []
+        projected = {way: (inputs @ self.weights[f"{way}_in"] + self.weights[f"{way}_bias"]).T.copy() for way in ("forward", "backward")}
         for i in range(0, len(texts.windows), rows):
-            windows = texts.windows[i:i + rows]
-            states = np.concatenate([self._read(way, inputs, windows, False)[0] for way in ("forward", "backward")], axis=2)
-            logits.append(self._attend(states, (windows != texts.n_words).T.astype(np.float32))[2])
+            windows = texts.windows[i:i + rows].T.copy()
+            states = np.concatenate([self._scan(way, x, windows) for way, x in projected.items()], axis=1)
+            weight = np.exp(np.clip(self.weights["attention"] @ states, -30, 30)) * (windows != texts.n_words)
+            weight /= np.maximum(weight.sum(0), 1e-9)
+            logits.append((weight * (self.weights["out"] @ states)).sum(0) + self.weights["out_bias"][0])
         return np.concatenate(logits) if logits else np.zeros(0, np.float32)
 
     def scores(self, texts: list[bytes]):
@@ -185,7 +208,7 @@ class GatedReader:
         inputs = np.zeros((len(used), 2 * SIZE), np.float32)
         inputs[:len(words)] = self._inputs_of(texts.word_rows[words], [runs[at] for runs in texts.runs],
                                               np.cumsum(sizes) - sizes, texts.run_count[words])
-        passes = {way: self._read(way, inputs, local, True) for way in ("forward", "backward")}
+        passes = {way: self._read(way, inputs, local) for way in ("forward", "backward")}
         states = np.concatenate([passes[way][0] for way in passes], axis=2)
         weight, pooled, logit = self._attend(states, (windows != texts.n_words).T.astype(np.float32))
         slope = ((_sigmoid(logit) - labels) / len(labels)).astype(np.float32)
