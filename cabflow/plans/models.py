@@ -96,22 +96,25 @@ def stage_trips(
     )
 
 
+def stage_green(raw: DataFrame) -> DataFrame:
+    return stage_trips(raw, "lpep_pickup_datetime", "lpep_dropoff_datetime")
+
+
+def stage_yellow(raw: DataFrame) -> DataFrame:
+    """Yellow trips have no trip type or e-hail fee: type 1 and fee 0."""
+    return stage_trips(raw, "tpep_pickup_datetime", "tpep_dropoff_datetime", trip_type=1, ehail_fee=0)
+
+
 def stg_green_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged green trips, exposed as view ``stg_green_trips``."""
-    df = stage_trips(tables.green_trips(spark, data_dir), "lpep_pickup_datetime", "lpep_dropoff_datetime")
+    df = stage_green(tables.green_trips(spark, data_dir))
     df.createOrReplaceTempView("stg_green_trips")
     return df
 
 
 def stg_yellow_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged yellow trips (trip type 1, e-hail fee 0), exposed as view ``stg_yellow_trips``."""
-    df = stage_trips(
-        tables.yellow_trips(spark, data_dir),
-        "tpep_pickup_datetime",
-        "tpep_dropoff_datetime",
-        trip_type=1,
-        ehail_fee=0,
-    )
+    df = stage_yellow(tables.yellow_trips(spark, data_dir))
     df.createOrReplaceTempView("stg_yellow_trips")
     return df
 

@@ -57,6 +57,43 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return files.getFileStatus(at).isDirectory()
 
 
+def list_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Files and folders on any storage whose path matches a glob pattern."""
+    files, at = _file_system(spark, pattern)
+    return sorted(s.getPath().toString() for s in files.globStatus(at) or [])
+
+
+def list_names(spark: SparkSession, pattern: str) -> list[str]:
+    return [p.rsplit("/", 1)[-1] for p in list_paths(spark, pattern)]
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small file on any storage."""
+    files, at = _file_system(spark, path)
+    stream = files.open(at)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file on any storage; it appears whole. Fails if there is one already."""
+    files, at = _file_system(spark, f"{path}.{uuid.uuid4().hex}.part")
+    stream = files.create(at, False)
+    try:
+        stream.write(bytearray(content))
+    finally:
+        stream.close()
+    _, target = _file_system(spark, path)
+    if files.exists(target) or not files.rename(at, target):
+        raise FileExistsError(path)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    write_bytes(spark, path, text.encode("utf-8"))
+
+
 def source_version(spark: SparkSession, path: str) -> str:
     """Changes whenever a file or a folder of files at ``path`` is written anew."""
     files, at = _file_system(spark, path)

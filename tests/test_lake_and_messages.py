@@ -51,7 +51,7 @@ def test_lenient_csv_pads_short_drops_long_and_skips_noise(spark):
 
     # Rerunning one month replaces only that month's partition.
     lake.csv_to_parquet_backfill(spark, folder, months=[3])
-    again = spark.read.parquet(lake.lake_path(spark, folder, "yellow"))
+    again = lake.lake_months(spark, lake.lake_path(spark, folder, "yellow"), "yellow").read()
     assert again.filter("month = 2").count() == 4
     assert again.filter("month = 3").count() == 1
 

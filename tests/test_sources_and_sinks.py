@@ -50,11 +50,10 @@ def test_normalize_timestamps_picks_the_service_pair(spark):
 
 def test_monthly_scan_prunes_lake_partitions(spark, sf001):
     lake.csv_to_parquet_backfill(spark, sf001)
-    written = spark.read.parquet(lake.lake_path(spark, sf001, "yellow"))
+    written = lake.lake_months(spark, lake.lake_path(spark, sf001, "yellow"), "yellow").read()
     year, month = written.select("year", "month").first()
     df = lake.monthly_scan(spark, sf001, "yellow", year, [month])
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan
+    assert df.inputFiles() and all(f"/year={year}/month={month}/" in f for f in df.inputFiles())
     assert df.count() == written.filter((F.col("year") == year) & (F.col("month") == month)).count() > 0
 
 
