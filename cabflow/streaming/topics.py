@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,19 +40,25 @@ MESSAGE_SCHEMA = T.StructType(
 )
 
 
-def dump_stream(spark: SparkSession, dump_path: str, topic: str) -> DataFrame:
-    """Records of ``topic`` from a Parquet topic dump, as a stream."""
+def _of_topics(records: DataFrame, topic: str | list[str]) -> DataFrame:
+    return records.filter(F.col("topic").isin([topic] if isinstance(topic, str) else topic))
+
+
+def dump_stream(spark: SparkSession, dump_path: str, topic: str | list[str], files_per_batch: int | None = None) -> DataFrame:
+    """Records of one or more topics from a Parquet topic dump, as a stream; files are read from oldest to newest."""
     folder, name = os.path.split(dump_path.rstrip("/"))
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if storage.is_folder(spark, dump_path):
         stream = reader.parquet(dump_path)
     else:
         stream = reader.option("pathGlobFilter", name).parquet(folder)
-    return stream.filter(F.col("topic") == topic)
+    return _of_topics(stream, topic)
 
 
-def dump_batch(spark: SparkSession, dump_path: str, topic: str) -> DataFrame:
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(dump_path).filter(F.col("topic") == topic)
+def dump_batch(spark: SparkSession, dump_path: str, topic: str | list[str]) -> DataFrame:
+    return _of_topics(spark.read.schema(MESSAGE_SCHEMA).parquet(dump_path), topic)
 
 
 def kafka_stream(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "earliest") -> DataFrame:
@@ -89,20 +96,34 @@ def segment_count(max_offset: int, segments: int, max_segment_offsets: int = MAX
     return max(segments, -(-(max_offset + 1) // max_segment_offsets))
 
 
-def publish_in_segments(records: DataFrame, topic_dir: str, segments: int, first: int = 0,
-                        last: int | None = None, max_offset: int | None = None) -> None:
-    """Publish records in offset order as ``segments`` segments (``first``..``last``).
+def publish_new(records: DataFrame, topic_dir: str, segments: int) -> Iterator[None]:
+    """Publish what a topic has beyond its segments so far, one more segment at each step.
 
-    Segment ``s`` holds the records whose offset falls in the s-th equal
-    slice of the offset range, across all partitions, like successive polls
-    of a broker. Each segment is a folder of its own, of as many files as its
-    write gives. Segments published before are left alone.
+    New segments are equal slices of the new offsets, across all partitions,
+    like successive polls of a broker; there are at least ``segments``, and
+    none spans more than ``MAX_SEGMENT_OFFSETS``.
     """
-    if max_offset is None:
-        max_offset = records.agg(F.max("offset")).first()[0] or 0
-    size = max_offset // segments + 1
-    for s in range(first, segments if last is None else last):
-        publish_segment(records.filter((F.col("offset") >= s * size) & (F.col("offset") < (s + 1) * size)), topic_dir, s)
+    spark, number = records.sparkSession, 0
+    while storage.exists(spark, f"{topic_dir}/segment-{number:06d}/_SUCCESS"):
+        number += 1
+    if number:
+        past = spark.read.schema(MESSAGE_SCHEMA).parquet(*[f"{topic_dir}/segment-{i:06d}" for i in range(number)])
+        last = past.groupBy(F.col("partition").alias("_partition")).agg(F.max("offset").alias("_last")).collect()  # one for each partition
+        last = spark.createDataFrame(last, "_partition int, _last bigint")
+        records = records.join(F.broadcast(last), F.col("partition") == F.col("_partition"), "left").where(
+            F.col("_last").isNull() | (F.col("offset") > F.col("_last")))
+    low, high = records.agg(F.min("offset"), F.max("offset")).first()
+    if low is None:
+        if not number:
+            publish_segment(records, topic_dir, 0)
+        yield
+        return
+    count = segment_count(high - low, segments)
+    size = (high - low) // count + 1
+    for i in range(count):
+        start = low + i * size
+        publish_segment(records.filter((F.col("offset") >= start) & (F.col("offset") < start + size)), topic_dir, number + i)
+        yield
 
 
 def file_topic_stream(spark: SparkSession, topic_dir: str) -> DataFrame:
@@ -172,6 +193,12 @@ def start_with_partitions(writer, spark: SparkSession, partitions: int | None =
         spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
+def run_batches(stream: DataFrame, take: Callable[[DataFrame, int], None], checkpoint_dir: str) -> None:
+    """Hand everything available to ``take``, batch by batch; progress goes to the checkpoint."""
+    query = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(take).trigger(availableNow=True).start()
+    query.awaitTermination()
+
+
 def read_sink(spark: SparkSession, sink_dir: str, schema: T.StructType) -> DataFrame:
     """All micro-batch outputs of a sink, with their ``batch_id``."""
     full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType(), True)])

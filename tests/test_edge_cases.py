@@ -14,6 +14,7 @@ from cabflow.functions.trips import base_id, payment_type_description
 from cabflow.operators.cleaning import drop_zero_passengers, fill_missing_passengers, filter_date_range
 from cabflow.plans import models, reports
 from cabflow.streaming import jobs as streams
+from cabflow.streaming import live
 from tables import source_folder, ts
 
 ZONES = [
@@ -168,7 +169,7 @@ def test_interval_join_one_pair(spark):
     rides = [msg("rides", 0, "75", ride_value(dropoff="2024-03-04T10:30:00"), base),
              msg("rides_pickup_location", 0, "75",
                  json.dumps({"PULocationID": 75, "tpep_pickup_datetime": "2024-03-04T10:35:00"}), base)]
-    got = streams.stream_interval_join(spark, source_folder(ride_messages=rides)).collect()
+    got = live.stream_interval_join(spark, source_folder(ride_messages=rides)).collect()
     assert len(got) == 1
     assert (got[0].VendorID, got[0].PULocationID) == (1, 75)
     assert got[0].pickupTime == ts(2024, 3, 4, 10, 35)
@@ -187,7 +188,7 @@ def test_interval_join_bounds(spark, payload_gap, record_gap, pairs):
             json.dumps({"PULocationID": 75, "tpep_pickup_datetime": pick.strftime("%Y-%m-%dT%H:%M:%S")}),
             base + dt.timedelta(seconds=record_gap)),
     ]
-    assert streams.stream_interval_join(spark, source_folder(ride_messages=rides)).count() == pairs
+    assert live.stream_interval_join(spark, source_folder(ride_messages=rides)).count() == pairs
 
 
 def test_branch_threshold(spark):
