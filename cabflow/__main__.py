@@ -12,8 +12,9 @@ from cabflow.ml import tip_model
 from cabflow.plans import lake, messages, models, reports
 from cabflow.session import build_session
 from cabflow.streaming import jobs as streams
+from cabflow.streaming import live
 
-JOB_MODULES = [models, reports, lake, messages, streams, tip_model]
+JOB_MODULES = [models, reports, lake, messages, streams, live, tip_model]
 
 
 def find_job(name: str):

@@ -353,3 +353,35 @@ def build_zone_pair_travel_times(trips: DataFrame, zones: DataFrame) -> DataFram
 def zone_pair_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and slow travel times between every two zones, over all green and yellow trips."""
     return build_zone_pair_travel_times(trips_union_common(spark, data_dir), tables.taxi_zones(spark, data_dir))
+
+
+# ---------------------------------------------------------------- duplicates
+
+def trip_versions(trips: DataFrame) -> DataFrame:
+    """The different rows of trips with a vendor, each with ``copies``, how often it stands."""
+    return trips.filter(F.col("VendorID").isNotNull()).groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def duplicate_trip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What keeping one row per vendor and pickup time discards, by service and month of pickup.
+
+    Plain copies of a row are told from trips with several different rows.
+    The month's revenue lies between ``lowest_total`` and ``highest_total``,
+    whichever rows are kept. All versions of the latter trips are stored for
+    review in tables ``conflicting_green_trips`` and ``conflicting_yellow_trips``.
+    """
+    configure(spark)
+    parts = []
+    for service, table, pickup in (("Green", "green_trips", "lpep_pickup_datetime"), ("Yellow", "yellow_trips", "tpep_pickup_datetime")):
+        versions = trip_versions(tables.read_table(spark, data_dir, table))
+        total = F.coalesce(F.col("total_amount"), F.lit(0.0)).cast("decimal(38,9)")
+        trips = versions.groupBy("VendorID", F.col(pickup).alias("pickup")).agg(
+            F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("versions"), F.min(total).alias("low"), F.max(total).alias("high"))
+        conflicts = trips.filter("versions > 1").select(F.col("VendorID").alias("_vendor"), "pickup")
+        storage.store_table(versions.join(conflicts, (F.col("VendorID") == F.col("_vendor")) & (F.col(pickup) == F.col("pickup")), "left_semi"),
+                            spark, data_dir, f"conflicting_{table}")
+        parts.append(trips.groupBy(F.lit(service).alias("service_type"), F.date_trunc("month", "pickup").alias("revenue_month")).agg(
+            F.sum("rows").alias("source_rows"), F.count(F.lit(1)).alias("trips"), F.sum(F.col("rows") - F.col("versions")).alias("surplus_copies"),
+            F.count_if(F.col("versions") > 1).alias("conflicting_trips"),
+            F.sum("low").cast("double").alias("lowest_total"), F.sum("high").cast("double").alias("highest_total")))
+    return parts[0].unionByName(parts[1])
