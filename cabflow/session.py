@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import hashlib
+import io
 import os
 import zipfile
 
@@ -49,23 +51,19 @@ def ship_package(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     pkg_root = os.path.dirname(os.path.abspath(__file__))
-    digest = _package_digest(pkg_root)
-    target_dir = storage.workspace(spark) + "/pyfiles"
-    local_dir = target_dir[len("file:"):] if target_dir.startswith("file:") else target_dir
-    if "://" not in local_dir:
-        os.makedirs(local_dir, exist_ok=True)
-        zip_path = os.path.join(local_dir, f"cabflow-{digest}.zip")
-        if not os.path.exists(zip_path):
-            tmp = f"{zip_path}.{os.getpid()}.part"
-            with zipfile.ZipFile(tmp, "w", zipfile.ZIP_DEFLATED) as zf:
-                base = os.path.dirname(pkg_root)
-                for folder, _, files in os.walk(pkg_root):
-                    for name in files:
-                        if name.endswith((".py", ".sql")):
-                            full = os.path.join(folder, name)
-                            zf.write(full, os.path.relpath(full, base))
-            os.replace(tmp, zip_path)
-        spark.sparkContext.addPyFile(zip_path)
+    target = f"{storage.workspace(spark)}/pyfiles/cabflow-{_package_digest(pkg_root)}.zip"
+    if not storage.exists(spark, target):
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as zf:
+            base = os.path.dirname(pkg_root)
+            for folder, _, files in os.walk(pkg_root):
+                for name in files:
+                    if name.endswith((".py", ".sql")):
+                        full = os.path.join(folder, name)
+                        zf.write(full, os.path.relpath(full, base))
+        with contextlib.suppress(FileExistsError):  # another application wrote the same version meanwhile
+            storage.write_bytes(spark, target, content.getvalue())
+    spark.sparkContext.addPyFile(target)
     _SHIPPED.add(app)
 
 
