@@ -8,13 +8,13 @@ from __future__ import annotations
 import argparse
 import sys
 
-from cabflow.ml import tip_model
-from cabflow.plans import lake, messages, models, reports
+from cabflow.ml import duration_model, tip_model
+from cabflow.plans import demand, lake, messages, models, reports
 from cabflow.session import build_session
 from cabflow.streaming import jobs as streams
 from cabflow.streaming import live
 
-JOB_MODULES = [models, reports, lake, messages, streams, live, tip_model]
+JOB_MODULES = [models, reports, demand, lake, messages, streams, live, tip_model, duration_model]
 
 
 def find_job(name: str):
