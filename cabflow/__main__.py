@@ -12,9 +12,9 @@ from cabflow.ml import duration_model, tip_model
 from cabflow.plans import demand, lake, messages, models, reports
 from cabflow.session import build_session
 from cabflow.streaming import jobs as streams
-from cabflow.streaming import live
+from cabflow.streaming import live, windows
 
-JOB_MODULES = [models, reports, demand, lake, messages, streams, live, tip_model, duration_model]
+JOB_MODULES = [models, reports, demand, lake, messages, streams, live, windows, tip_model, duration_model]
 
 
 def find_job(name: str):

@@ -214,17 +214,51 @@ def avro_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class IncompatibleSchemaError(RuntimeError):
-    """Raised when records cannot be read under a requested schema."""
+    """Raised when records written under one schema cannot be read under another."""
 
 
-def read_under_schema(spark: SparkSession, path: str, schema_json: str) -> DataFrame:
-    """Read Avro records under a reader schema; fail if the schemas do not resolve."""
-    try:
-        df = read_avro(spark, path, schema_json)
-        df.limit(1).collect()
-        return df
-    except Exception as e:
-        raise IncompatibleSchemaError(str(e).splitlines()[0]) from e
+# What a value may be read as, beside its own type.
+WIDER_TYPES = {"int": {"long", "float", "double"}, "long": {"float", "double"}, "float": {"double"}, "string": {"bytes"}, "bytes": {"string"}}
+
+
+def _branches(schema_type) -> list:
+    return schema_type if isinstance(schema_type, list) else [schema_type]
+
+
+def _readable(written, wanted) -> bool:
+    """Whether every value of a written type fits the wanted one; of a union, every branch."""
+    def fits(one, other) -> bool:
+        one, other = (t["type"] if isinstance(t, dict) and isinstance(t["type"], str) and len(t) == 1 else t for t in (one, other))
+        return one == other or (isinstance(one, str) and isinstance(other, str) and other in WIDER_TYPES.get(one, ()))
+
+    return all(any(fits(w, r) for r in _branches(wanted)) for w in _branches(written))
+
+
+def schema_conflicts(writer_json: str, reader_json: str) -> list[str]:
+    """Why records of one flat Avro schema cannot be read under another; empty if they can.
+
+    A field is found by its name or an alias. One that the records lack needs
+    a default; one that they have must be of the same type or a narrower one.
+    Nested types count as equal only if they are written alike.
+    """
+    written = {f["name"]: f["type"] for f in json.loads(writer_json)["fields"]}
+    conflicts = []
+    for field in json.loads(reader_json)["fields"]:
+        source = next((n for n in (field["name"], *field.get("aliases", ())) if n in written), None)
+        if source is None:
+            if "default" not in field:
+                conflicts.append(f"{field['name']}: not in the records, and without a default")
+        elif not _readable(written[source], field["type"]):
+            conflicts.append(f"{field['name']}: written as {json.dumps(written[source])}, wanted as {json.dumps(field['type'])}")
+    return conflicts
+
+
+def read_under_schema(spark: SparkSession, path: str, writer_json: str, reader_json: str) -> DataFrame:
+    """Read Avro records written with one schema under another; fails before reading if the schemas do not fit."""
+    conflicts = schema_conflicts(writer_json, reader_json)
+    if conflicts:
+        raise IncompatibleSchemaError("; ".join(conflicts))
+    return read_avro(spark, path, reader_json)
 
 
 def avro_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,10 +278,10 @@ def avro_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{storage.dataset_root(spark, data_dir)}/avro/rides_v1"
     write_avro(v1, path, RIDE_RECORD_V1)
     try:
-        read_under_schema(spark, path, RIDE_RECORD_INCOMPATIBLE)
+        read_under_schema(spark, path, RIDE_RECORD_V1, RIDE_RECORD_INCOMPATIBLE)
     except IncompatibleSchemaError:
         pass
     else:
         raise IncompatibleSchemaError("records were readable under the incompatible schema")
-    v2 = read_under_schema(spark, path, RIDE_RECORD_V2)
+    v2 = read_under_schema(spark, path, RIDE_RECORD_V1, RIDE_RECORD_V2)
     return v2.select("vendorId", "passenger_count", "trip_distance", "pu_location_id")

@@ -14,6 +14,7 @@ from cabflow.functions.trips import base_id, payment_type_description
 from cabflow.operators.cleaning import drop_zero_passengers, fill_missing_passengers, filter_date_range
 from cabflow.plans import models, reports
 from cabflow.streaming import jobs as streams
+from cabflow.streaming import windows
 from cabflow.streaming import live
 from tables import source_folder, ts
 
@@ -206,7 +207,7 @@ def test_sessions_close_after_gap(spark):
     base = ts(2024, 3, 4, 10)
     rides = [msg("rides", i, "1", ride_value(payment_type=1), base + dt.timedelta(seconds=s))
              for i, s in enumerate([0, 60, 121])]
-    got = sorted(r["count"] for r in streams.stream_session_count(spark, source_folder(ride_messages=rides)).collect())
+    got = sorted(r["count"] for r in windows.stream_session_count(spark, source_folder(ride_messages=rides)).collect())
     assert got == [1, 2]
 
 

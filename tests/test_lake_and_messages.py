@@ -154,4 +154,22 @@ def test_avro_incompatible_schema_fails(spark, sf001):
     messages.avro_schema_evolution(spark, sf001)
     path = f"{storage.dataset_root(spark, sf001)}/avro/rides_v1"
     with pytest.raises(messages.IncompatibleSchemaError):
-        messages.read_under_schema(spark, path, messages.RIDE_RECORD_INCOMPATIBLE)
+        messages.read_under_schema(spark, path, messages.RIDE_RECORD_V1, messages.RIDE_RECORD_INCOMPATIBLE)
+
+
+def test_avro_schemas_are_compared_without_records(spark, tmp_path):
+    def conflicts(*wanted):
+        written = messages.avro_schema("R", [{"name": "a", "type": "int"}, {"name": "b", "type": ["null", "string"]}])
+        return [c.split(":")[0] for c in messages.schema_conflicts(written, messages.avro_schema("R", list(wanted)))]
+
+    assert conflicts() == []
+    assert conflicts({"name": "a", "type": "double"}, {"name": "c", "type": ["string", "null"], "aliases": ["x", "b"]}) == []
+    assert conflicts({"name": "a", "type": ["null", {"type": "long"}]}, {"name": "n", "type": "int", "default": 0}) == []
+    assert conflicts({"name": "a", "type": "string"}, {"name": "b", "type": "string"}, {"name": "n", "type": "int"}) == ["a", "b", "n"]
+    with pytest.raises(Exception) as missing:  # a missing folder is not taken for a schema that does not fit
+        messages.read_under_schema(spark, f"{tmp_path}/none", messages.RIDE_RECORD_V1, messages.RIDE_RECORD_V2)
+    assert not isinstance(missing.value, messages.IncompatibleSchemaError)
+
+
+def test_avro_evolution_without_records(spark):
+    assert messages.avro_schema_evolution(spark, source_folder()).count() == 0

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cabflow.sources import tables
 from cabflow.streaming import jobs as streams
-from cabflow.streaming import live
+from cabflow.streaming import live, windows
 from tables import source_folder, write_table
 
 T0 = dt.datetime(2024, 3, 4, 10)
@@ -48,7 +48,7 @@ def rows_of(df) -> list:
     return sorted(map(str, df.collect()))
 
 
-JOBS = [live.stream_interval_join, live.stream_rides_to_lake, live.stream_zone_revenue]
+JOBS = [live.stream_interval_join, live.stream_rides_to_lake, live.stream_zone_revenue, windows.stream_tumbling_expiry, windows.stream_session_count]
 
 
 @pytest.mark.parametrize("job", JOBS)
@@ -141,3 +141,33 @@ def test_counts_go_on_with_a_grown_topic(spark, tmp_path, job, total):
     found = job(spark, folder, run_dir=f"{tmp_path}/run")
     assert rows_of(found) == rows_of(job(spark, folder, run_dir=f"{tmp_path}/one"))
     assert (found.agg(F.sum(total)).first()[0] if total else found.count()) == 81
+
+
+def test_expired_windows_leave_the_state(spark, tmp_path):
+    counts, sizes = windows.ExpiringCounts(spark, str(tmp_path), [("rides", 0)]), []
+    value = json.dumps({"VendorID": 1})
+    for number, start in enumerate(range(0, 600, 120)):
+        rows = [message("rides", m, value, m) for m in range(start, start + 120)]
+        if number == 4:
+            rows.append(message("rides", 600, value, 599 - 61))  # its window expires at this very moment
+            rows.append(message("rides", 601, value, 599 - 60))
+        counts.take(tables.ride_messages(spark, source_folder(ride_messages=rows)), number)
+        counts.take(tables.ride_messages(spark, source_folder(ride_messages=rows)), number)  # a repeated batch changes nothing
+        sizes.append(counts.store.read(["side=open"]).count())
+    assert sizes == [61] * 5  # a window lives for its minute and an hour
+    found = {(r["window_start"] - T0).seconds // 60: r["count"] for r in counts.read().collect()}
+    assert found == dict.fromkeys(range(600), 1) | {539: 2}
+
+
+def test_a_late_record_joins_sessions_also_across_midnight(spark, tmp_path):
+    sessions = windows.SessionCounts(spark, str(tmp_path))
+    value, midnight = json.dumps({"payment_type": 2}), dt.datetime(2024, 3, 5)
+
+    def take(number, *seconds):
+        rows = [message("rides", number, value) | {"timestamp": midnight + dt.timedelta(seconds=s)} for s in seconds]
+        sessions.take(tables.ride_messages(spark, source_folder(ride_messages=rows)), number)
+        return sorted(((r["session_start"] - midnight).total_seconds(), (r["session_end"] - midnight).total_seconds(), r["count"]) for r in sessions.read().collect())
+
+    assert take(0, -200, -90, 30, 91, 500) == [(-200, -200, 1), (-90, -90, 1), (30, 30, 1), (91, 91, 1), (500, 500, 1)]
+    assert take(1, -30, 31) == [(-200, -200, 1), (-90, 91, 5), (500, 500, 1)]
+    assert take(2, -145) == [(-200, 91, 7), (500, 500, 1)]
