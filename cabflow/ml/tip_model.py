@@ -30,7 +30,7 @@ from pyspark.ml.feature import (
 )
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -157,14 +157,21 @@ def reference_slicer(prepared: PipelineModel) -> VectorSlicer:
     return VectorSlicer(inputCol="all_features", outputCol="features", indices=keep)
 
 
-def fit_pipeline(train: DataFrame, reg_param: float = 0.0, elastic_net: float = 0.0) -> PipelineModel:
-    """Fit features and the regression; returns one pipeline model for scoring."""
+def fit_features(train: DataFrame) -> PipelineModel:
+    """Fit everything before the regression; the model adds column ``features``."""
     prepared = feature_pipeline().fit(train)
-    slicer = reference_slicer(prepared)
-    lr = LinearRegression(featuresCol="features", labelCol=LABEL, predictionCol="predicted_tip_amount",
-                          regParam=reg_param, elasticNetParam=elastic_net, standardization=False, solver="normal")
-    lr_model = lr.fit(slicer.transform(prepared.transform(train)))
-    return PipelineModel(stages=[*prepared.stages, slicer, lr_model])
+    return PipelineModel(stages=[*prepared.stages, reference_slicer(prepared)])
+
+
+def regression(reg_param: float = 0.0, elastic_net: float = 0.0) -> LinearRegression:
+    return LinearRegression(featuresCol="features", labelCol=LABEL, predictionCol="predicted_tip_amount",
+                            regParam=reg_param, elasticNetParam=elastic_net, standardization=False, solver="normal")
+
+
+def fit_pipeline(train: DataFrame) -> PipelineModel:
+    """Fit features and the regression; returns one pipeline model for scoring."""
+    features = fit_features(train)
+    return PipelineModel(stages=[*features.stages, regression().fit(features.transform(train))])
 
 
 def model_path(spark: SparkSession, data_dir: str) -> str:
@@ -352,33 +359,33 @@ def ml_tune(spark: SparkSession, data_dir: str, trials: int = 5, parallelism: in
     """Tune the regularisation over ``trials`` trials, ``parallelism`` at a time.
 
     Labelled rows are split 80/10/10 by a seeded hash into train, eval and
-    test. Each trial fits on train and is scored by mean squared error on
-    eval; the best is marked, and its test loss is recorded in table
+    test. The features are fitted once. Each trial fits a regression on train
+    and is scored by mean squared error on eval; the best is marked, and its test loss is recorded in table
     ``tip_tuning``.
     """
     configure(spark)
     labelled = _features(spark, data_dir).filter(F.col(LABEL).isNotNull())
     u = unit_hash(FEATURE_TABLE_COLUMNS, SPLIT_SEED + 1)
     parts = labelled.withColumn("_part", F.when(u < 0.8, "train").when(u < 0.9, "eval").otherwise("test"))
-    train = parts.filter(F.col("_part") == "train").drop("_part")
-    evaluation = parts.filter(F.col("_part") == "eval").drop("_part")
-    test = parts.filter(F.col("_part") == "test").drop("_part")
+    features = fit_features(parts.filter("_part = 'train'"))
+    ready = features.transform(parts).select("_part", "features", LABEL).persist()
+    train, evaluation, test = (ready.filter(F.col("_part") == part) for part in ("train", "eval", "test"))
     params = trial_params(trials)
 
-    def mse(model: PipelineModel, rows: DataFrame) -> float:
+    def mse(model: LinearRegressionModel, rows: DataFrame) -> float:
         e = F.col(LABEL) - F.col("predicted_tip_amount")
         return float(model.transform(rows).agg(F.avg(e * e)).first()[0])
 
     def run(i_l1_l2):
         i, (l1, l2) = i_l1_l2
-        reg, mix = elastic_net_params(l1, l2)
-        model = fit_pipeline(train, reg, mix)
+        model = regression(*elastic_net_params(l1, l2)).fit(train)
         return i, l1, l2, mse(model, evaluation), model
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         results = list(pool.map(run, enumerate(params, start=1)))
     best = min(results, key=lambda r: (r[3], r[0]))
     test_loss = mse(best[4], test)
+    ready.unpersist()
     log.info("best trial %s, eval loss %.6f, test loss %.6f", best[0], best[3], test_loss)
     schema = T.StructType([
         T.StructField("trial_id", T.IntegerType()), T.StructField("l1_reg", T.DoubleType()),
