@@ -69,3 +69,12 @@ def test_changelog_of_a_topic_of_many_files_counts_in_order_and_only_once(spark,
     for _ in range(2):
         found = streams.stream_count_changelog(spark, folder, run_dir=f"{tmp_path}/run", segments=3)
         assert sorted(map(tuple, found.collect())) == wanted
+
+
+def test_gaps_between_offsets_make_no_more_segments(spark, tmp_path):
+    from cabflow.streaming import topics
+
+    rows = [r | {"offset": r["offset"] % 5 + r["offset"] // 5 * 10_000_000} for r in _rides() if r["topic"] == "rides"]
+    records = topics.dump_batch(spark, f"{source_folder(ride_messages=rows)}/ride_messages.parquet", "rides")
+    sizes = [spark.read.parquet(f"{tmp_path}/topic/segment-{i:06d}").count() for i, _ in enumerate(topics.publish_new(records, f"{tmp_path}/topic", 4))]
+    assert sizes == [10] * 4
