@@ -78,3 +78,10 @@ def test_gaps_between_offsets_make_no_more_segments(spark, tmp_path):
     records = topics.dump_batch(spark, f"{source_folder(ride_messages=rows)}/ride_messages.parquet", "rides")
     sizes = [spark.read.parquet(f"{tmp_path}/topic/segment-{i:06d}").count() for i, _ in enumerate(topics.publish_new(records, f"{tmp_path}/topic", 4))]
     assert sizes == [10] * 4
+
+
+def test_resume_takes_a_topic_with_gaps_in_few_steps(spark, tmp_path):
+    rows = [r | {"offset": r["offset"] % 5 + r["offset"] // 5 * 10_000_000} for r in _rides() if r["topic"] == "rides"]
+    found = streams.stream_count_resume(spark, source_folder(ride_messages=rows), run_dir=f"{tmp_path}/run")
+    assert sorted(map(tuple, found.collect())) == [("0", 14), ("1", 13), ("2", 13)]
+    assert len(list((tmp_path / "run" / "topic").glob("segment-*"))) == 4
