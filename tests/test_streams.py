@@ -85,3 +85,17 @@ def test_resume_takes_a_topic_with_gaps_in_few_steps(spark, tmp_path):
     found = streams.stream_count_resume(spark, source_folder(ride_messages=rows), run_dir=f"{tmp_path}/run")
     assert sorted(map(tuple, found.collect())) == [("0", 14), ("1", 13), ("2", 13)]
     assert len(list((tmp_path / "run" / "topic").glob("segment-*"))) == 4
+
+
+def test_streaming_join_shares_a_busy_zone_among_tasks(spark):
+    from pyspark.sql import functions as F
+
+    start, rows = dt.datetime(2024, 3, 4), []
+    for hour in range(20):
+        t = start + dt.timedelta(hours=hour)
+        text = t.strftime("%Y-%m-%dT%H:%M:%S")
+        for topic, value in [("rides", {"VendorID": 1, "tpep_dropoff_datetime": text}), ("rides_pickup_location", {"PULocationID": 7, "tpep_pickup_datetime": text})]:
+            rows.append({"topic": topic, "partition": 0, "offset": hour, "key": "7", "value": json.dumps(value), "timestamp": t})
+    pairs = streams.interval_join_stream(spark, source_folder(ride_messages=rows))
+    assert pairs.count() == 20
+    assert pairs.select(F.input_file_name()).distinct().count() > 1  # each task writes one file
