@@ -87,6 +87,14 @@ def test_resume_takes_a_topic_with_gaps_in_few_steps(spark, tmp_path):
     assert len(list((tmp_path / "run" / "topic").glob("segment-*"))) == 4
 
 
+def test_a_large_topic_is_scanned_no_more_often(spark):
+    from cabflow.streaming import topics
+
+    offsets = spark.range(17_000_000).withColumnRenamed("id", "offset")
+    assert len(topics.segment_ends(offsets, 4)) == 4
+    assert len(topics.segment_ends(offsets, 4, topics.MAX_SEGMENT_RECORDS)) == 5
+
+
 def test_streaming_join_shares_a_busy_zone_among_tasks(spark):
     from pyspark.sql import functions as F
 
